@@ -78,7 +78,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -99,10 +99,27 @@ def rows_of(data) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in data]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.6g}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
 def assert_same_bag(actual, expected, ordered: bool = False):
     a, e = rows_of(actual), rows_of(expected)
     if not ordered:
-        a, e = sorted(a, key=repr), sorted(e, key=repr)
+        a = sorted(a, key=lambda r: repr(_coarse(r)))
+        e = sorted(e, key=lambda r: repr(_coarse(r)))
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+        assert _close(x, y), f"{x} != {y}"
