@@ -44,21 +44,27 @@ def trace_id_for(symbol: str | Column, last_time_ms: str | Column) -> Column:
     return F.substring(F.sha2(key, 256), 1, 16)
 
 
-def decoded_fields(value: str | Column) -> dict[str, Column]:
-    """Typed fields of a binary message body, plus validity flags.
-
-    Keys: ``utf8`` (body is valid UTF-8), ``is_object``, ``rec`` (raw strings),
-    ``symbol``, ``last_ms``, ``trade_time``, ``price``, ``trace_id``,
-    ``parent_span_id``, ``is_sampled``.
-    """
+def parse_body(value: str | Column) -> tuple[Column, Column]:
+    """``(utf8, rec)``: whether the body is valid UTF-8, and its parsed wire record."""
     text = _col(value).cast("string")
     utf8 = F.is_valid_utf8(text)
-    rec = F.when(utf8, F.from_json(text, TICK_WIRE_SCHEMA, {"mode": "PERMISSIVE"}))
+    return utf8, F.when(utf8, F.from_json(text, TICK_WIRE_SCHEMA, {"mode": "PERMISSIVE"}))
+
+
+def decoded_fields(utf8: str | Column, rec: str | Column) -> dict[str, Column]:
+    """Typed fields and validity flags from a parsed body (see ``parse_body``).
+
+    Keys: ``utf8``, ``is_object``, ``rec``, ``symbol``, ``last_ms``,
+    ``trade_time``, ``price``, ``trace_id``, ``parent_span_id``, ``is_sampled``.
+    Parse in one projection and derive these in the next, so that the JSON is
+    parsed once per message.
+    """
+    rec = _col(rec)
     is_object = rec.isNotNull() & rec.getField("_corrupt_record").isNull()
     last_ms = to_millis(rec.getField("last_time"))
     sampled = F.lower(rec.getField("is_sampled"))
     return {
-        "utf8": utf8,
+        "utf8": _col(utf8),
         "is_object": is_object,
         "rec": rec,
         "symbol": rec.getField("symbol"),

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ticks import decoded_fields, encode_average, encode_tick, to_epoch_millis, trace_id_for
+from ..functions.ticks import (
+    decoded_fields,
+    encode_average,
+    encode_tick,
+    parse_body,
+    to_epoch_millis,
+    trace_id_for,
+)
 
 # Columns that order messages by arrival.
 ARRIVAL_ORDER = ("arrival", "partition", "offset")
@@ -27,7 +34,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``missing_field`` (symbol, last_time or price absent or null) or
     ``bad_value`` (a field of the wrong form).
     """
-    d = decoded_fields("value")
+    utf8, rec = parse_body("value")
+    parsed = messages.select(
+        "topic", "partition", "offset", "timestamp", "value", utf8.alias("_utf8"), rec.alias("_rec")
+    )
+    d = decoded_fields("_utf8", "_rec")
     rec = d["rec"]
     missing = (
         rec.getField("symbol").isNull() | rec.getField("last_time").isNull() | rec.getField("price").isNull()
@@ -39,7 +50,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(missing, "missing_field")
         .when(bad, "bad_value")
     )
-    return messages.select(
+    return parsed.select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("arrival"),
         d["symbol"].alias("symbol"),
@@ -64,10 +75,14 @@ def valid_ticks(decoded: DataFrame) -> DataFrame:
 
 
 def tick_records(messages: DataFrame, keep_value: bool = False) -> DataFrame:
-    """One row per valid message (a message is one topic/partition/offset; copies collapse)."""
-    decoded = decode_messages(messages).dropDuplicates(["topic", "partition", "offset"])
-    cols = list(TICK_COLUMNS) + (["value"] if keep_value else [])
-    return valid_ticks(decoded).select(*cols)
+    """One row per valid message (a message is one topic/partition/offset; copies collapse).
+
+    Copies of a message are identical, so invalid messages are dropped before
+    the de-duplicating shuffle.
+    """
+    cols = ["topic"] + list(TICK_COLUMNS) + (["value"] if keep_value else [])
+    valid = valid_ticks(decode_messages(messages)).select(*cols)
+    return valid.dropDuplicates(["topic", "partition", "offset"]).select(*cols[1:])
 
 
 def tick_rejections(messages: DataFrame) -> DataFrame:
