@@ -196,14 +196,11 @@ def approx_top_words(words: DataFrame, k: int = 100, word_col: str = "word",
 def approx_distinct_words(words: DataFrame, group: str, word_col: str = "word", lg_k: int = 14) -> DataFrame:
     """Estimated distinct words per ``group`` plus a NULL-group row for all groups.
 
-    One HyperLogLog sketch per group is built with partial aggregation; the
-    total is the union of the group sketches, so the data is read once.  With
-    ``lg_k = 14`` the relative standard error is below 1%.
+    One HyperLogLog sketch per group is built with partial aggregation; a
+    rollup over that small sketch table unions them into the total, so the
+    words are read once.  With ``lg_k = 14`` the relative standard error is
+    below 1%.
     """
     sketches = words.groupBy(group).agg(F.hll_sketch_agg(F.col(word_col), lg_k).alias("sketch"))
-    per_group = sketches.select(group, F.hll_sketch_estimate("sketch").alias("distinct_words"))
-    total = sketches.agg(F.hll_union_agg("sketch").alias("sketch")).select(
-        F.lit(None).cast(sketches.schema[group].dataType).alias(group),
-        F.hll_sketch_estimate("sketch").alias("distinct_words"),
-    )
-    return per_group.unionByName(total)
+    rolled = sketches.rollup(group).agg(F.hll_union_agg("sketch").alias("sketch"))
+    return rolled.select(group, F.hll_sketch_estimate("sketch").alias("distinct_words"))
