@@ -77,19 +77,20 @@ def valid_ticks(decoded: DataFrame) -> DataFrame:
 def tick_records(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per valid message (a message is one topic/partition/offset; copies collapse).
 
-    Copies of a message are identical, so invalid messages are dropped before
-    the de-duplicating shuffle.
+    The validity filter sits above the de-duplicating aggregate on purpose:
+    below it, Catalyst would push the filter under the parsing projection and
+    parse each body again for every field the filter reads.
     """
-    cols = ["topic"] + list(TICK_COLUMNS) + (["value"] if keep_value else [])
-    valid = valid_ticks(decode_messages(messages)).select(*cols)
-    return valid.dropDuplicates(["topic", "partition", "offset"]).select(*cols[1:])
+    decoded = decode_messages(messages).dropDuplicates(["topic", "partition", "offset"])
+    cols = list(TICK_COLUMNS) + (["value"] if keep_value else [])
+    return valid_ticks(decoded).select(*cols)
 
 
 def tick_rejections(messages: DataFrame) -> DataFrame:
     """``(partition, offset, arrival, reason)`` of each message that is not a valid tick."""
     decoded = decode_messages(messages).select("topic", "partition", "offset", "arrival", "reason")
-    rejected = decoded.where(F.col("reason").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
-    return rejected.select("partition", "offset", "arrival", "reason")
+    once = decoded.dropDuplicates(["topic", "partition", "offset"])
+    return once.where(F.col("reason").isNotNull()).select("partition", "offset", "arrival", "reason")
 
 
 def window_average(ticks: DataFrame, every: str = "5 seconds", time_col: str = "trade_time",
