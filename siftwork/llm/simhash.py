@@ -65,18 +65,18 @@ class Ball:
 def grow(points: np.ndarray, leaf_rows: int, reach: int, numbers: Iterator[int]) -> Ball:
     """A vantage-point tree over ``points`` (unsigned, distinct) with leaves of at most ``leaf_rows`` where balls separate them.
 
-    Of some candidate points and radii the one with the fewest fingerprints in its rim is taken.
+    Of some candidate points and radii the split that leaves the fewest pairs to compare is taken; points
+    so close together that no split saves a tenth of them stay in one leaf.
     """
     node = Ball()
     node.leaf = -1
-    best = (0.6, None, None)
+    best = (0.9, None, None)
     if len(points) > leaf_rows:
         for point in points[:: max(1, len(points) // 16)][:16]:
             within = np.cumsum(np.bincount(distance(points, point), minlength=65 + reach)) / len(points)
-            inner, rim = within[:65], within[reach : 65 + reach] - within[:65]
-            cost = rim + np.where((inner >= 0.02) & (inner <= 0.98), 0, 1) + abs(inner - 0.5) / 4
-            if (low := cost.argmin()) is not None and cost[low] < best[0]:
-                best = (cost[low], point, int(low))
+            pairs = within[reach : 65 + reach] ** 2 + (1 - within[:65]) ** 2
+            if pairs.min() < best[0]:
+                best = (pairs.min(), point, int(pairs.argmin()))
     if best[1] is None:
         node.leaf = next(numbers)
         return node

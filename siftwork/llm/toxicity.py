@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 import string
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from .words import numbered_words, slices
 
 #: Bounds of the training sample: documents of each label, and characters of one document.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 2_500, 50_000
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 800, 50_000
 #: Words used to train the field, lengths of the word beginnings used as features, and training passes.
-TRAINING_WORDS, BEGINNINGS, PASSES = 250_000, (3, 4, 5, 6), 80
+TRAINING_WORDS, BEGINNINGS, PASSES = 150_000, (3, 4, 5, 6), 60
 #: Least natural-log evidence, and greatest share of clean documents, of a feature that marks toxic words.
 EVIDENCE, CLEAN_SHARE = 12.0, 0.02
 #: Distinct words whose weights a Python worker keeps before it starts afresh.
@@ -126,7 +127,8 @@ def fit(texts: list[str], toxic: list[int]) -> Tagger:
         words = text.encode("utf-8", "replace").split()
         seen.setdefault((label, min((zlib.crc32(b" ".join(words[k : k + 3])) for k in range(max(1, len(words) - 2))), default=0)), i)
     kept = sorted(seen.values())
-    documents = [[(w, features(w)) for w in _WORD.findall(texts[i])] for i in kept]
+    lookup: dict[str, list[str]] = {}
+    documents = [[(w, lookup.get(w) or lookup.setdefault(w, [sys.intern(f) for f in features(w)])) for w in map(sys.intern, _WORD.findall(texts[i]))] for i in kept]
     labels = np.array([toxic[i] for i in kept], dtype=float)
     share = labels.mean() if len(labels) else 0.0
     if not 0 < share < 1:
@@ -134,7 +136,7 @@ def fit(texts: list[str], toxic: list[int]) -> Tagger:
 
     within = [Counter(), Counter()]
     for words, label in zip(documents, labels):
-        within[int(label)].update({f for _, fs in words for f in fs if f})
+        within[int(label)].update({f for fs in {w: fs for w, fs in words}.values() for f in fs if f})
     clean = within[0]
     marks = {f for f, n in within[1].items() if n * -math.log(share) >= EVIDENCE and clean[f] <= CLEAN_SHARE * n}
 
@@ -153,19 +155,19 @@ def fit(texts: list[str], toxic: list[int]) -> Tagger:
                 sentence = []
         if sentence:
             sentences.append(sentence)
-    sentences.sort(key=lambda s: (not any(m for _, m in s), zlib.crc32(repr(s[0]).encode())))
-    toxic_words = sum(len(s) for s in sentences if any(m for _, m in s))
+    sentences.sort(key=lambda s: zlib.crc32(" ".join(fs[0] for fs, _ in s).encode()))
     total = 0
-    for sentence in sentences:
-        if total > max(TRAINING_WORDS, 3 * min(toxic_words, TRAINING_WORDS)):
-            break
-        for fs, mark in sentence:
-            known = [names[f] for f in fs if f in names]
-            rows += [total] * len(known)
-            columns += known
-            tags.append(mark)
-            total += 1
-        lengths.append(len(sentence))
+    for toxic_ones, until in ((True, TRAINING_WORDS // 2), (False, TRAINING_WORDS)):
+        for sentence in (s for s in sentences if any(m for _, m in s) == toxic_ones):
+            if total > until:
+                break
+            for fs, mark in sentence:
+                known = [names[f] for f in fs if f in names]
+                rows += [total] * len(known)
+                columns += known
+                tags.append(mark)
+                total += 1
+            lengths.append(len(sentence))
     weights, bias, step = _train(np.array(rows, np.int64), np.array(columns, np.int64), np.array(tags, float), np.array(lengths, np.int64), len(names))
     tagger = Tagger({f: float(weights[k]) for f, k in names.items() if abs(weights[k]) > 1e-3}, bias, step, (1.0, 0.0))
     evidence = np.concatenate([tagger.evidence(*tagger.tag(run)) for run in slices(pa.array([texts[i] for i in kept], pa.string()))])
