@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ..sources.feeds import json_object
 from .numbers import to_millis, to_number
 
-# Wire schema of a tick message body.  Every field is a string so that numbers
-# and numeric strings read alike and are validated afterwards; the corrupt
-# record column is filled exactly when the body is not a JSON object.
+# Wire schema of a tick message body.  The required fields are variants, so that
+# their JSON types can be checked.
 TICK_WIRE_SCHEMA = (
-    "symbol string, last_time string, price string, trace_id string, "
-    "parent_span_id string, is_sampled string, _corrupt_record string"
+    "symbol variant, last_time variant, price variant, trace_id string, "
+    "parent_span_id string, is_sampled string"
 )
 
 # Largest epoch-millisecond value whose microseconds still fit in a timestamp.
@@ -45,10 +45,21 @@ def trace_id_for(symbol: str | Column, last_time_ms: str | Column) -> Column:
 
 
 def parse_body(value: str | Column) -> tuple[Column, Column]:
-    """``(utf8, rec)``: whether the body is valid UTF-8, and its parsed wire record."""
+    """``(utf8, rec)``: whether the body is valid UTF-8, and its parsed wire record (a generated column)."""
     text = _col(value).cast("string")
     utf8 = F.is_valid_utf8(text)
-    return utf8, F.when(utf8, F.from_json(text, TICK_WIRE_SCHEMA, {"mode": "PERMISSIVE"}))
+    return utf8, json_object(F.when(utf8, text), TICK_WIRE_SCHEMA)
+
+
+def typed_text(field: Column, *types: str) -> Column:
+    """A variant's value as text if its JSON type is one of ``types``, else NULL."""
+    kind = F.regexp_extract(F.schema_of_variant(field), r"^[A-Z]+", 0)
+    return F.when(kind.isin(*types), F.variant_get(field, "$", "string"))
+
+
+def is_missing(field: Column) -> Column:
+    """Whether a variant field is absent or JSON null."""
+    return field.isNull() | F.is_variant_null(field)
 
 
 def decoded_fields(utf8: str | Column, rec: str | Column) -> dict[str, Column]:
@@ -60,23 +71,30 @@ def decoded_fields(utf8: str | Column, rec: str | Column) -> dict[str, Column]:
     parsed once per message.
     """
     rec = _col(rec)
-    is_object = rec.isNotNull() & rec.getField("_corrupt_record").isNull()
-    last_ms = to_millis(rec.getField("last_time"))
+    is_object = rec.isNotNull()
+    last_ms = to_millis(typed_text(rec.getField("last_time"), "BIGINT", "STRING"))
     sampled = F.lower(rec.getField("is_sampled"))
     return {
         "utf8": _col(utf8),
         "is_object": is_object,
         "rec": rec,
-        "symbol": rec.getField("symbol"),
+        "symbol": typed_text(rec.getField("symbol"), "STRING"),
         "last_ms": last_ms,
         "trade_time": epoch_millis_to_timestamp(last_ms),
-        "price": to_number(rec.getField("price")),
+        "price": to_number(typed_text(rec.getField("price"), "BIGINT", "DECIMAL", "DOUBLE", "STRING"), padded=True),
         "trace_id": rec.getField("trace_id"),
         "parent_span_id": rec.getField("parent_span_id"),
         "is_sampled": F.when(sampled == "true", F.lit(True)).when(sampled == "false", F.lit(False)),
     }
 
 
+def plain_text(price: str | Column) -> Column:
+    """A double as decimal text without an exponent, as long as it fits 38 digits."""
+    text = _col(price).cast("string")
+    plain = F.regexp_replace(_col(price).cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def encode_tick(symbol, last_time_ms, price_text, trace_id, parent_span_id, is_sampled) -> Column:
     """JSON text of a tick message with all six keys; NULLs are written as JSON null."""
     body = F.struct(

@@ -129,8 +129,9 @@ class _Builder(HTMLParser):
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
+        """The slash closes an element only inside drawings and formulas; elsewhere it means nothing."""
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
+        if self.stack[-1].tag == tag and any(n.tag in ("svg", "math") for n in self.stack):
             self.stack.pop()
 
     def handle_endtag(self, tag):
@@ -141,13 +142,33 @@ class _Builder(HTMLParser):
             return
         if tag == "li" and not self._in_scope("li", frozenset(("ol", "ul"))):
             return
-        for node in reversed(self.stack[1:]):
-            if node.tag == tag:
+        if tag in SPECIAL:
+            # a block's end tag closes all that is open inside it
+            if self._in_scope(tag):
                 self._pop_until(tag)
+            return
+        for at in range(len(self.stack) - 1, 0, -1):
+            if self.stack[at].tag == tag:
+                if tag == "a" and (block := next((n for n in self.stack[at + 1:] if n.tag in SPECIAL), None)):
+                    self._end_link_around(at, block)
+                else:
+                    self._pop_until(tag)
                 return
-            if node.tag in SPECIAL:
+            if self.stack[at].tag in SPECIAL and tag != "a":
                 return
 
+    def _end_link_around(self, at: int, block: Node) -> None:
+        """``</a>`` inside a block that the link holds: the block moves out, its content so far stays linked."""
+        link = self.stack.pop(at)
+        block.parent.children.remove(block)
+        inner = Node("a", dict(link.attrs), block)
+        inner.children, block.children = block.children, [inner]
+        for child in inner.children:
+            if not isinstance(child, str):
+                child.parent = inner
+        block.parent = link.parent
+        link.parent.children.append(block)
+
     def handle_data(self, data):
         if data:
             self.stack[-1].children.append(data)
@@ -170,7 +191,9 @@ def _to_int(text: str | None) -> int | None:
     if text is None:
         return None
     t = text.strip()
-    return int(t) if re.fullmatch(r"[+-]?[0-9]{1,18}", t) else None
+    if not re.fullmatch(r"[+-]?0*[0-9]{1,19}", t):
+        return None
+    return n if -(2**63) <= (n := int(t)) < 2**63 else None
 
 
 def _joined_inside(p: Node, outer_class: str, inner_class: str) -> str | None:

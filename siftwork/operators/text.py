@@ -23,9 +23,6 @@ from ..functions.text import (
     tokens,
 )
 
-# Largest stop-word table that is broadcast; a bigger one is joined by shuffle.
-STOP_LIST_BROADCAST_LIMIT = 1_000_000
-
 
 def token_bag(lines: DataFrame, text_col: str = "text") -> DataFrame:
     """One row ``(word)`` per raw token occurrence of ``text_col``."""
@@ -112,7 +109,7 @@ def remove_stopwords(tokens_df: DataFrame, token_col: str = "word",
 
 def clean_stop_list(stop_table: DataFrame, word_col: str = "word") -> DataFrame:
     """A user stop-word table as distinct trimmed, lower-cased, non-empty words."""
-    w = F.lower(F.trim(F.col(word_col)))
+    w = F.lower(F.regexp_replace(F.col(word_col), r"(?U)^\s+|\s+$", ""))
     return stop_table.select(w.alias("word")).where(F.col("word").isNotNull() & (F.col("word") != "")).distinct()
 
 
@@ -120,14 +117,10 @@ def remove_stopwords_table(tokens_df: DataFrame, stop_table: DataFrame, token_co
                            word_col: str = "word") -> DataFrame:
     """Lower-cased tokens not in a stop-word table (anti join).
 
-    The cleaned list is broadcast only after its size is checked against
-    ``STOP_LIST_BROADCAST_LIMIT``; a larger list is joined by shuffle.
+    Adaptive execution broadcasts the cleaned list if it turns out small.
     """
     words = lower_tokens(tokens_df, token_col)
-    stops = clean_stop_list(stop_table, word_col)
-    if stops.count() <= STOP_LIST_BROADCAST_LIMIT:
-        stops = F.broadcast(stops)
-    return words.join(stops, on="word", how="left_anti")
+    return words.join(clean_stop_list(stop_table, word_col), on="word", how="left_anti")
 
 
 def merge_counts(*counts: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions.ticks import (
     decoded_fields,
+    plain_text,
     encode_average,
     encode_tick,
+    is_missing,
     parse_body,
     to_epoch_millis,
     trace_id_for,
@@ -23,8 +25,6 @@ from ..functions.ticks import (
 
 # Columns that order messages by arrival.
 ARRIVAL_ORDER = ("arrival", "partition", "offset")
-# Largest per-bucket table of the late-tick prefix maximum that is broadcast.
-BUCKET_BROADCAST_LIMIT = 2_000_000
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -41,9 +41,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     d = decoded_fields("_utf8", "_rec")
     rec = d["rec"]
     missing = (
-        rec.getField("symbol").isNull() | rec.getField("last_time").isNull() | rec.getField("price").isNull()
+        is_missing(rec.getField("symbol")) | is_missing(rec.getField("last_time")) | is_missing(rec.getField("price"))
     )
-    bad = d["trade_time"].isNull() | d["price"].isNull()
+    bad = d["symbol"].isNull() | d["trade_time"].isNull() | d["price"].isNull()
     reason = (
         F.when(~d["utf8"], "bad_encoding")
         .when(~d["is_object"], "not_json")
@@ -75,15 +75,9 @@ def valid_ticks(decoded: DataFrame) -> DataFrame:
 
 
 def tick_records(messages: DataFrame, keep_value: bool = False) -> DataFrame:
-    """One row per valid message (a message is one topic/partition/offset; copies collapse).
-
-    The validity filter sits above the de-duplicating aggregate on purpose:
-    below it, Catalyst would push the filter under the parsing projection and
-    parse each body again for every field the filter reads.
-    """
-    decoded = decode_messages(messages).dropDuplicates(["topic", "partition", "offset"])
+    """One row per valid message (a message is one topic/partition/offset; copies collapse)."""
     cols = list(TICK_COLUMNS) + (["value"] if keep_value else [])
-    return valid_ticks(decoded).select(*cols)
+    return valid_ticks(decode_messages(messages)).dropDuplicates(["topic", "partition", "offset"]).select(*cols)
 
 
 def tick_rejections(messages: DataFrame) -> DataFrame:
@@ -115,8 +109,8 @@ def average_messages(averages: DataFrame) -> DataFrame:
 def latest_per_key(ticks: DataFrame, order_cols=ARRIVAL_ORDER) -> DataFrame:
     """Last write wins per (symbol, trade_time): the price of the row greatest in ``order_cols``.
 
-    ``max`` over a struct of the ordering columns and the price is an ordinary
-    partial aggregate, so no sort of the whole table is needed.
+    ``max`` over a struct of the ordering columns and the price is combined
+    before the shuffle, and copies of a message don't change it.
     """
     last = F.max(F.struct(*[F.col(c) for c in order_cols], F.col("price").alias("price")))
     resolved = ticks.groupBy("symbol", "trade_time").agg(last.alias("last"))
@@ -148,8 +142,6 @@ def late_ticks(ticks: DataFrame, delay_seconds: float = 10.0, bucket: str = "1 m
     )
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("bucket", F.max("bucket_newest").over(before).alias("earlier_newest"))
-    if prefix.count() <= BUCKET_BROADCAST_LIMIT:
-        prefix = F.broadcast(prefix)
 
     joined = t.join(prefix, "bucket", "left")
     newest = F.greatest("local_newest", "earlier_newest")
@@ -158,6 +150,26 @@ def late_ticks(ticks: DataFrame, delay_seconds: float = 10.0, bucket: str = "1 m
     return late.select("partition", "offset", "symbol", "trade_time", "arrival", "behind_seconds")
 
 
+def tick_gaps(ticks: DataFrame, minutes: float = 60.0) -> DataFrame:
+    """``(symbol, gap_start, gap_end, gap_minutes)`` between neighbouring trade times more than ``minutes`` apart.
+
+    A symbol whose last tick is that much older than the newest tick of all has an
+    open gap, with a NULL ``gap_end``.  Times are first looked at hour by hour, so a
+    symbol with most of the ticks is not sorted in one task.
+    """
+    hour = F.date_trunc("hour", "trade_time").alias("hour")
+    times = ticks.groupBy("symbol", hour, "trade_time").agg(F.lit(1).alias("one"))
+    inside = Window.partitionBy("symbol", "hour").orderBy("trade_time")
+    steps = times.select("symbol", F.col("trade_time").alias("gap_start"), F.lead("trade_time").over(inside).alias("gap_end"))
+    # one row for each symbol and hour joins the hours; the last hour meets the newest tick of all
+    hours = ticks.groupBy("symbol", hour).agg(F.min("trade_time").alias("first"), F.max("trade_time").alias("last"))
+    across = hours.select("symbol", F.col("last").alias("gap_start"), F.lead("first").over(Window.partitionBy("symbol").orderBy("hour")).alias("gap_end"))
+    newest = ticks.agg(F.max("trade_time").alias("newest"))
+    gaps = steps.where("gap_end is not null").union(across).join(F.broadcast(newest))  # a single row
+    length = (F.unix_micros(F.coalesce("gap_end", "newest")) - F.unix_micros("gap_start")) / F.lit(60e6)
+    return gaps.select("symbol", "gap_start", "gap_end", length.alias("gap_minutes")).where(F.col("gap_minutes") > minutes)
+
+
 def price_quantiles(ticks: DataFrame, every: str = "1 hour", accuracy: int = 10_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile price per symbol per window.
 
@@ -182,7 +194,7 @@ def encode_messages(ticks: DataFrame) -> DataFrame:
     ms = to_epoch_millis("trade_time")
     has_trace = F.col("trace_id").isNotNull()
     value = encode_tick(
-        "symbol", ms, F.col("price").cast("string"),
+        "symbol", ms, plain_text("price"),
         F.when(has_trace, F.col("trace_id")).otherwise(trace_id_for("symbol", ms)),
         F.when(has_trace, F.col("parent_span_id")),
         F.when(has_trace, F.col("is_sampled")).otherwise(F.lit(True)),

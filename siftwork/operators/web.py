@@ -118,5 +118,12 @@ def report_lines(listings: DataFrame) -> DataFrame:
 def price_by_hood(latest: DataFrame) -> DataFrame:
     """Listings count and mean asking rent per neighbourhood (prices written as ``$digits``)."""
     priced = latest.where(F.col("hood").isNotNull() & F.col("price").rlike(r"^\$[0-9]+$"))
-    value = F.substring(F.col("price"), 2, 1_000_000).cast("double")
+    value = F.regexp_replace("price", r"^\$", "").cast("double")
     return priced.groupBy("hood").agg(F.count("*").alias("listings"), F.avg(value).alias("avg_price"))
+
+
+def sightings_per_hood(listings: DataFrame, pages: DataFrame) -> DataFrame:
+    """``(hood, day, sightings, listings)``: sightings and distinct listing ids by UTC day of the fetch."""
+    seen = listings.join(pages.select("page_id", "fetched_at"), "page_id")
+    return seen.groupBy("hood", F.to_date("fetched_at").alias("day")).agg(
+        F.count("*").alias("sightings"), F.countDistinct("listing_id").alias("listings"))

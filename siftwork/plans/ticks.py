@@ -8,10 +8,12 @@ Each ``name(spark, data_dir)`` function returns the result DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import ticks as ops
 from ..session import run_folder
 from ..tables import read_table
+from .web import quote_average_price
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +58,12 @@ def average_price_by_arrival(spark: SparkSession, data_dir: str, every: str = "5
 
 def latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price per (symbol, trade_time): the last arrival wins, as in a keyed store."""
-    return ops.latest_per_key(tick_records(spark, data_dir))
+    return ops.latest_per_key(ops.valid_ticks(ops.decode_messages(messages(spark, data_dir))))
 
 
 def deduplicated_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ticks with re-sent copies of a body removed, the first arrival kept."""
-    return ops.deduplicate_bodies(ops.tick_records(messages(spark, data_dir), keep_value=True))
+    return ops.deduplicate_bodies(ops.valid_ticks(ops.decode_messages(messages(spark, data_dir))))
 
 
 def late_ticks(spark: SparkSession, data_dir: str, delay_seconds: float = 10.0) -> DataFrame:
@@ -69,6 +71,18 @@ def late_ticks(spark: SparkSession, data_dir: str, delay_seconds: float = 10.0)
     return ops.late_ticks(tick_records(spark, data_dir), delay_seconds)
 
 
+def tick_gaps(spark: SparkSession, data_dir: str, minutes: float = 60.0) -> DataFrame:
+    """Stretches of more than ``minutes`` without a valid tick, per symbol."""
+    return ops.tick_gaps(ops.valid_ticks(ops.decode_messages(messages(spark, data_dir))), minutes)
+
+
+def quote_tick_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and hour, how much more the quote pages show than the topic's ticks, on average."""
+    quoted = quote_average_price(spark, data_dir).select("symbol", F.col("window_start").alias("hour_start"), F.col("average").alias("quote_average"))
+    traded = average_price_hourly(spark, data_dir).select("symbol", F.col("window_start").alias("hour_start"), F.col("average").alias("tick_average"))
+    return quoted.join(traded, ["symbol", "hour_start"]).withColumn("spread", F.col("quote_average") - F.col("tick_average"))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile price per symbol per hour."""
     return ops.price_quantiles(tick_records(spark, data_dir))

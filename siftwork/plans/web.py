@@ -67,6 +67,11 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.price_changes(listings(spark, data_dir), listing_pages(spark, data_dir))
 
 
+def listing_sightings_per_hood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings and distinct listings per neighbourhood and fetch day."""
+    return ops.sightings_per_hood(listings(spark, data_dir), listing_pages(spark, data_dir))
+
+
 def listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report line per listing: ``N title: T, price: P, URL: U, hood: H``."""
     return ops.report_lines(listings(spark, data_dir))
@@ -86,10 +91,10 @@ def listing_title_top_words(spark: SparkSession, data_dir: str, k: int = 100) ->
 
 def empty_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched search pages that yielded no listing: ``fetch_failed`` (no html) or ``no_items``."""
-    pages = listing_pages(spark, data_dir)
+    pages = listing_pages(spark, data_dir).select("page_id", "url", "fetched_at", "status", F.col("html").isNull().alias("failed"))
     with_items = _all_listings(spark, data_dir).select("page_id").distinct()
     empty = pages.join(with_items, "page_id", "left_anti")
-    reason = F.when(F.col("html").isNull(), "fetch_failed").otherwise("no_items")
+    reason = F.when(F.col("failed"), "fetch_failed").otherwise("no_items")
     return empty.select("page_id", "url", "fetched_at", "status", reason.alias("reason"))
 
 

@@ -38,11 +38,15 @@ def http_fetch(url: str, user_agent: str, timeout_s: float) -> tuple[int, str]:
 
 def fetch_pages(urls: DataFrame, url_col: str = "url", user_agent: str = BROWSER_USER_AGENT,
                 timeout_s: float = 100.0, min_interval_s: float = 0.0, fetcher: Fetcher | None = None,
-                partitions: int | None = None) -> DataFrame:
-    """``(url, status, html, error, fetched_at)`` for every URL; failures keep ``error`` and NULL html."""
+                partitions: int | None = None, slots_per_host: int = 8) -> DataFrame:
+    """``(url, status, html, error, fetched_at)`` for every URL; failures keep ``error`` and NULL html.
+
+    The URLs of one host are spread over ``slots_per_host`` slots, which fetch at
+    the same time; ``min_interval_s`` is the pause of each slot.
+    """
     fetch = fetcher or http_fetch
     host = F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)
-    spread = urls.select(F.col(url_col).alias("url")).repartition(*([partitions] if partitions else []), host)
+    spread = urls.select(F.col(url_col).alias("url")).repartition(*([partitions] if partitions else []), host, F.pmod(F.xxhash64(url_col), F.lit(slots_per_host)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
