@@ -24,6 +24,8 @@ from .work import store
 UNIT = 4
 #: The program stops once its sequences are within this share of the least possible number.
 GAP = 0.001
+#: Patterns that are priced at most.
+STEPS = 2_000
 #: Distinct words whose ids a Python worker keeps before it starts afresh.
 KEPT_WORDS = 800_000
 
@@ -164,7 +166,10 @@ def cut_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[Counter
     # priced between the best such prices and the current ones, which swing widely on their own.
     anchor = lengths / capacity
     bound, pull = anchor @ demand, 0.9
-    while used.sum() > bound * (1 + GAP):
+    # Every step holds exactly the demand, so stopping after STEPS of them costs bins at most, never items.
+    for _ in range(STEPS):
+        if used.sum() <= bound * (1 + GAP):
+            break
         dual = inverse.sum(0)
         mixed = pull * anchor + (1 - pull) * dual
         value, pattern = price(mixed, lengths, capacity)
