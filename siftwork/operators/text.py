@@ -91,6 +91,35 @@ def top_k_per_group(counts: DataFrame, group: str, k: int = 100, measure: str =
     )
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """``(word, path, occurrences, line_nos)``: where each normalised word occurs, line numbers ascending.
+
+    Occurrences are first added up per line, so a frequent word reaches its final
+    task as one row for each line.
+    """
+    words = lines.select("path", "line_no", F.explode(tokens("text")).alias("token"))
+    by_line = words.groupBy(normalize_word("token").alias("word"), "path", "line_no").count().where(F.col("word") != "")
+    return by_line.groupBy("word", "path").agg(
+        F.sum("count").alias("occurrences"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+
+
+def distinctive_words(docs: DataFrame, k: int = 10) -> DataFrame:
+    """``(doc_id, word, rank, count, score)``: each document's ``k`` words of highest tf-idf within its language.
+
+    A NULL language is one of its own.  The join with the document frequencies is an
+    ordinary equi-join, whose hot words adaptive execution splits.
+    """
+    words = docs.select("doc_id", "lang", F.explode(tokens("text")).alias("token"))
+    counts = words.groupBy("doc_id", "lang", normalize_word("token").alias("word")).count().where(F.col("word") != "")
+    total = counts.select("doc_id", F.col("lang").alias("of_lang")).distinct().groupBy("of_lang").agg(F.count("*").alias("total"))
+    known = counts.groupBy("lang", "word").agg(F.count("*").alias("documents"))
+    known = known.join(total, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
+        "of_lang", F.col("word").alias("of_word"), F.log(F.col("total") / F.col("documents")).alias("rarity"))
+    scored = counts.join(known, (F.col("word") == F.col("of_word")) & F.col("lang").eqNullSafe(F.col("of_lang")))
+    scored = scored.select("doc_id", "word", "count", F.round(F.col("count") * F.col("rarity"), 6).alias("score"))
+    return top_k_per_group(scored, "doc_id", k, measure="score").select("doc_id", "word", "rank", "count", "score")
+
+
 def lower_tokens(tokens_df: DataFrame, token_col: str = "word") -> DataFrame:
     """``(word)`` lower-cased by full Unicode rules."""
     return tokens_df.select(F.lower(F.col(token_col)).alias("word"))

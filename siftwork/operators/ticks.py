@@ -106,7 +106,7 @@ def average_messages(averages: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(ticks: DataFrame, order_cols=ARRIVAL_ORDER) -> DataFrame:
+def latest_per_key(ticks: DataFrame, order_cols=ARRIVAL_ORDER, price_type: str = "float") -> DataFrame:
     """Last write wins per (symbol, trade_time): the price of the row greatest in ``order_cols``.
 
     ``max`` over a struct of the ordering columns and the price is combined
@@ -114,7 +114,7 @@ def latest_per_key(ticks: DataFrame, order_cols=ARRIVAL_ORDER) -> DataFrame:
     """
     last = F.max(F.struct(*[F.col(c) for c in order_cols], F.col("price").alias("price")))
     resolved = ticks.groupBy("symbol", "trade_time").agg(last.alias("last"))
-    return resolved.select("symbol", "trade_time", F.col("last.price").cast("float").alias("price"))
+    return resolved.select("symbol", "trade_time", F.col("last.price").cast(price_type).alias("price"))
 
 
 def deduplicate_bodies(ticks: DataFrame) -> DataFrame:
@@ -170,6 +170,16 @@ def tick_gaps(ticks: DataFrame, minutes: float = 60.0) -> DataFrame:
     return gaps.select("symbol", "gap_start", "gap_end", length.alias("gap_minutes")).where(F.col("gap_minutes") > minutes)
 
 
+def price_bars(ticks: DataFrame, length: str = "1 hour") -> DataFrame:
+    """Open, high, low and close price per symbol and bar of ``length``, one tick counting per trade time."""
+    once = latest_per_key(ticks, price_type="double")
+    bars = once.groupBy("symbol", F.window("trade_time", length).getField("start").alias("bar_start"))
+    return bars.agg(
+        F.min_by("price", "trade_time").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", "trade_time").alias("close"), F.count("*").alias("ticks"),
+    )
+
+
 def price_quantiles(ticks: DataFrame, every: str = "1 hour", accuracy: int = 10_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile price per symbol per window.
 

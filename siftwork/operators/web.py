@@ -7,55 +7,49 @@ versions, price changes, report lines, aggregates) is DataFrame code.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.web import resolve_url
 from . import html as H
 
-LISTING_SCHEMA = (
-    "page_id bigint, position int, listing_id bigint, title string, price string, "
-    "detail_url string, hood string, first_title string"
-)
-LINK_SCHEMA = "page_id bigint, position int, href string, text string"
+LISTING_FIELDS = {
+    "position": "int", "listing_id": "bigint", "title": "string", "price": "string", "detail_url": "string",
+    "hood": "string", "first_title": "string",
+}
+LINK_FIELDS = {"position": "int", "href": "string", "text": "string"}
 QUOTE_SCHEMA = "fetch_id bigint, symbol string, price string, fetched_at timestamp"
 
 
-def _listing_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["page_id", "position", "listing_id", "title", "price", "detail_url", "hood", "first_title"]
-    for batch in batches:
-        rows = []
-        for page_id, html in zip(batch["page_id"], batch["html"]):
-            if html is None:
-                continue
-            rows.extend((page_id, *r) for r in H.listings(html))
-        out = pd.DataFrame(rows, columns=cols)
-        out["listing_id"] = out["listing_id"].astype("Int64")
-        yield out
+def _extract(pages: DataFrame, parse: Callable[[str], list[tuple]], fields: dict[str, str], keep: tuple[str, ...]) -> DataFrame:
+    """One row per item that ``parse`` finds in a page's HTML, with the page's ``keep`` columns before its fields."""
+    source = pages.where(F.col("html").isNotNull()).select(*keep, "html")
+    schema = [f"{f.name} {f.dataType.simpleString()}" for f in source.schema if f.name != "html"]
 
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [parse(html) for html in batch["html"]]
+            items = pd.DataFrame([item for page in found for item in page], columns=list(fields))
+            for name, kind in fields.items():
+                if kind == "bigint":
+                    items[name] = items[name].astype("Int64")
+            page = batch[list(keep)].loc[batch.index.repeat([len(page) for page in found])]
+            yield pd.concat([page.reset_index(drop=True), items], axis=1)
 
-def _link_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for page_id, html in zip(batch["page_id"], batch["html"]):
-            if html is None:
-                continue
-            rows.extend((page_id, *r) for r in H.links(html))
-        yield pd.DataFrame(rows, columns=["page_id", "position", "href", "text"])
+    return source.mapInPandas(rows, ", ".join(schema + [f"{name} {kind}" for name, kind in fields.items()]))
 
 
-def extract_listings(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
-    """Listings of each page with ``position``, ``listing_id`` and the text fields (plus ``first_title``)."""
-    src = pages.select(F.col(id_col).alias("page_id"), "html").where(F.col("html").isNotNull())
-    return src.mapInPandas(_listing_rows, LISTING_SCHEMA)
+def extract_listings(pages: DataFrame) -> DataFrame:
+    """Listings of each page with ``page_id``, ``fetched_at``, ``position``, ``listing_id`` and the text fields."""
+    return _extract(pages, H.listings, LISTING_FIELDS, ("page_id", "fetched_at"))
 
 
-def extract_links(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
+def extract_links(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """Every ``a`` element with an ``href`` of each page, with its position, target and text."""
-    src = pages.select(F.col(id_col).alias("page_id"), "html").where(F.col("html").isNotNull())
-    return src.mapInPandas(_link_rows, LINK_SCHEMA)
+    return _extract(pages, H.links, LINK_FIELDS, keep)
 
 
 def extract_quotes(pages: DataFrame) -> DataFrame:
@@ -77,22 +71,21 @@ def extract_quotes(pages: DataFrame) -> DataFrame:
     return src.mapInPandas(rows, QUOTE_SCHEMA)
 
 
-def latest_listings(listings: DataFrame, pages: DataFrame) -> DataFrame:
+def latest_listings(listings: DataFrame) -> DataFrame:
     """Per ``listing_id`` the occurrence on the latest fetched page (ties: larger page_id, smaller position)."""
-    seen = listings.join(pages.select("page_id", "fetched_at"), "page_id")
     best = F.max(F.struct(
         F.col("fetched_at"), F.col("page_id"), (-F.col("position")).alias("neg_position"),
         "title", "price", "detail_url", "hood",
     ))
-    latest = seen.where(F.col("listing_id").isNotNull()).groupBy("listing_id").agg(best.alias("b"))
+    latest = listings.where(F.col("listing_id").isNotNull()).groupBy("listing_id").agg(best.alias("b"))
     return latest.select(
         "listing_id", "b.page_id", "b.fetched_at", "b.title", "b.price", "b.detail_url", "b.hood"
     )
 
 
-def price_changes(listings: DataFrame, pages: DataFrame) -> DataFrame:
+def price_changes(listings: DataFrame) -> DataFrame:
     """Sightings whose price differs (as text, NULL-aware) from the listing's previous sighting."""
-    seen = listings.join(pages.select("page_id", "fetched_at"), "page_id").where(F.col("listing_id").isNotNull())
+    seen = listings.where(F.col("listing_id").isNotNull())
     w = Window.partitionBy("listing_id").orderBy("fetched_at", "page_id", "position")
     prev = seen.select(
         "page_id", "position", "listing_id", "fetched_at",
@@ -122,8 +115,31 @@ def price_by_hood(latest: DataFrame) -> DataFrame:
     return priced.groupBy("hood").agg(F.count("*").alias("listings"), F.avg(value).alias("avg_price"))
 
 
-def sightings_per_hood(listings: DataFrame, pages: DataFrame) -> DataFrame:
+def sightings_per_hood(listings: DataFrame) -> DataFrame:
     """``(hood, day, sightings, listings)``: sightings and distinct listing ids by UTC day of the fetch."""
-    seen = listings.join(pages.select("page_id", "fetched_at"), "page_id")
-    return seen.groupBy("hood", F.to_date("fetched_at").alias("day")).agg(
+    return listings.groupBy("hood", F.to_date("fetched_at").alias("day")).agg(
         F.count("*").alias("sightings"), F.countDistinct("listing_id").alias("listings"))
+
+
+def crawl_frontier(pages: DataFrame) -> DataFrame:
+    """``(url, pages, first_seen)``: link targets that no page has been fetched from, fragments cut off.
+
+    Links that don't lead to an absolute http or https URL are left out.  A page whose
+    fetch failed stays a target.
+    """
+    links = extract_links(pages, keep=("page_id", "url", "fetched_at"))
+    found = links.select(resolve_url("url", "href").alias("url"), "page_id", "fetched_at").where(F.col("url").rlike("^(?i)https?://[^/?]"))
+    done = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select("url")
+    # a page's repeated links become one row before the shuffle on the URL
+    once = found.groupBy("url", "page_id").agg(F.min("fetched_at").alias("fetched_at"))
+    targets = once.groupBy("url").agg(F.count("*").alias("pages"), F.min("fetched_at").alias("first_seen"))
+    return targets.join(done, "url", "left_anti")
+
+
+def registry_changes(listings: DataFrame) -> DataFrame:
+    """``(listing_id, first, last, sightings)``: what some sightings say about each listing; see ``merge_registry``."""
+    return listings.where(F.col("listing_id").isNotNull()).groupBy("listing_id").agg(
+        F.min(F.struct("fetched_at", "page_id", "position", "price")).alias("first"),
+        F.max(F.struct("fetched_at", "page_id", (-F.col("position")).alias("back"), "title", "detail_url", "hood", "price")).alias("last"),
+        F.count("*").alias("sightings"),
+    )

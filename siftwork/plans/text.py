@@ -105,6 +105,11 @@ def top_words_by_path(spark: SparkSession, data_dir: str, k: int = 100, more_tha
     return ops.top_k_per_group(counts, "path", k).select("path", "word", "count", "rank")
 
 
+def distinctive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each document apart most from the others in its language."""
+    return ops.distinctive_words(read_table(spark, data_dir, "documents"), k)
+
+
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Estimated top ``k`` normalised words (Misra-Gries summaries, error at most 0.05% of all words)."""
     words = ops.normalized_words(corpus_tokens(spark, data_dir), token_col="word")
@@ -131,6 +136,13 @@ def merged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.merge_counts(read_counts(spark, f"{folder}/*/part-*"))
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's inverted index, written in word order so that a lookup reads few row groups."""
+    path = f"{run_folder(spark, 'word-index')}/index"
+    ops.word_index(corpus(spark, data_dir)).orderBy("word", "path").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def counts_bzip2(spark: SparkSession, data_dir: str, weight: int = 2) -> DataFrame:
     """Weighted counts written as bzip2-compressed text and read back."""
     folder = run_folder(spark, "counts-bzip2")
@@ -230,6 +242,28 @@ LETTER_RANGE_COUNTS_SQL = (
     f"FROM {_CORPUS_TOKENS} GROUP BY bucket"
 )
 
+WORD_INDEX_SQL = f"""
+SELECT word, path, count(*) AS occurrences, list_sort(list_distinct(list(line_no))) AS line_nos
+FROM (
+  SELECT path, line_no, {_FULL_LOWER.format(x=_NORMALIZE)} AS word
+  FROM (SELECT path, line_no, unnest({_TOKENS}) AS token FROM corpus_lines)
+) WHERE word <> '' GROUP BY word, path
+"""
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH counts AS (
+    SELECT doc_id, lang, word, count(*) AS count FROM (
+      SELECT doc_id, lang, {_FULL_LOWER.format(x=_NORMALIZE)} AS word
+      FROM (SELECT doc_id, lang, unnest({_TOKENS}) AS token FROM documents)
+    ) WHERE word <> '' GROUP BY ALL),
+  totals AS (SELECT lang, count(DISTINCT doc_id) AS total FROM counts GROUP BY lang),
+  scored AS (
+    SELECT doc_id, word, count, round(count * ln(total / count(*) OVER (PARTITION BY counts.lang, word)), 6) AS score
+    FROM counts JOIN totals ON counts.lang IS NOT DISTINCT FROM totals.lang)
+SELECT doc_id, word, CAST(rank AS INTEGER) AS rank, count, score
+FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS rank FROM scored) WHERE rank <= 10
+"""
+
 TOP_WORDS_BY_PATH_SQL = f"""
 SELECT path, word, count, CAST(rank AS INTEGER) AS rank FROM (
   SELECT path, word, count, row_number() OVER (PARTITION BY path ORDER BY count DESC, word) AS rank

@@ -76,6 +76,11 @@ def tick_gaps(spark: SparkSession, data_dir: str, minutes: float = 60.0) -> Data
     return ops.tick_gaps(ops.valid_ticks(ops.decode_messages(messages(spark, data_dir))), minutes)
 
 
+def price_bars(spark: SparkSession, data_dir: str, length: str = "1 hour") -> DataFrame:
+    """Open, high, low and close price per symbol and hour, for charts and back-tests."""
+    return ops.price_bars(ops.valid_ticks(ops.decode_messages(messages(spark, data_dir))), length)
+
+
 def quote_tick_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and hour, how much more the quote pages show than the topic's ticks, on average."""
     quoted = quote_average_price(spark, data_dir).select("symbol", F.col("window_start").alias("hour_start"), F.col("average").alias("quote_average"))
@@ -160,6 +165,14 @@ SELECT symbol, trade_time, CAST(arg_max(price, (arrival, partition, "offset")) A
 FROM ({TICK_RECORDS_SQL}) GROUP BY symbol, trade_time
 """
 
+PRICE_BARS_SQL = f"""
+SELECT symbol, make_timestamp((epoch_us(trade_time) // 3600000000) * 3600000000) AS bar_start,
+  arg_min(price, trade_time) AS open, max(price) AS high, min(price) AS low, arg_max(price, trade_time) AS close, count(*) AS ticks
+FROM (
+  SELECT symbol, trade_time, arg_max(price, (arrival, partition, "offset")) AS price FROM ({TICK_RECORDS_SQL}) GROUP BY ALL
+) GROUP BY ALL
+"""
+
 DEDUPLICATED_TICKS_SQL = f"""
 SELECT partition, "offset", arrival, symbol, trade_time, price FROM (
   SELECT *, row_number() OVER (PARTITION BY body ORDER BY arrival, partition, "offset") AS rn

@@ -54,7 +54,7 @@ def shared_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently fetched version of each listing."""
-    return ops.latest_listings(listings(spark, data_dir), listing_pages(spark, data_dir))
+    return ops.latest_listings(_all_listings(spark, data_dir))
 
 
 def listing_price_by_hood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +64,12 @@ def listing_price_by_hood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings of a listing at a different price than its previous sighting."""
-    return ops.price_changes(listings(spark, data_dir), listing_pages(spark, data_dir))
+    return ops.price_changes(_all_listings(spark, data_dir))
 
 
 def listing_sightings_per_hood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings and distinct listings per neighbourhood and fetch day."""
-    return ops.sightings_per_hood(listings(spark, data_dir), listing_pages(spark, data_dir))
+    return ops.sightings_per_hood(_all_listings(spark, data_dir))
 
 
 def listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +98,13 @@ def empty_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return empty.select("page_id", "url", "fetched_at", "status", reason.alias("reason"))
 
 
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the linked but unfetched URLs as a table for ``fetch_pages`` and returns it."""
+    stored = f"{run_folder(spark, 'crawl-frontier')}/urls"
+    ops.crawl_frontier(listing_pages(spark, data_dir)).write.parquet(stored)
+    return spark.read.parquet(stored)
+
+
 def quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quoted price text of every quote page that carries one."""
     return ops.extract_quotes(read_table(spark, data_dir, "quote_pages"))

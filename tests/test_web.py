@@ -40,11 +40,10 @@ def test_report_lines(pages):
 
 
 def test_latest_and_changes(pages):
-    found = ops.extract_listings(pages).select("page_id", "position", "listing_id", "title", "price",
-                                               "detail_url", "hood")
-    latest = {r[0]: r for r in rows_of(ops.latest_listings(found, pages))}
+    found = ops.extract_listings(pages)
+    latest = {r[0]: r for r in rows_of(ops.latest_listings(found))}
     assert latest[1][1] == 2 and latest[1][4] == "$1300"
-    changes = rows_of(ops.price_changes(found, pages))
+    changes = rows_of(ops.price_changes(found))
     assert [(p, pos, lid, old, new) for p, pos, lid, _, old, new in changes] == [(2, 0, 1, "$1200", "$1300")]
 
 
