@@ -23,6 +23,8 @@ from .work import store
 PARTS, PART_CELLS = 3, 10
 #: Differing passages a table is meant for and peeling passes.
 LOAD, PASSES = 15, 12
+#: Neighbouring cells and tables that passages are split into first.
+CELL_RUN, TABLE_RUN = 5, 8
 #: Bytes of text that one range of neighbouring documents should hold.
 RANGE_BYTES = 32 << 20
 
@@ -38,14 +40,26 @@ _PLACE = "xxhash64(k, {attempt})"
 _CELLS = " | ".join(f"shiftleft(1, {part * PART_CELLS} + int(pmod(shiftrightunsigned(p, {16 * part}), {PART_CELLS})))" for part in range(PARTS))
 
 
+def _bins(items: str, count: str, width: int, in_run: str, in_bin: str, make: str) -> str:
+    """SQL: ``make`` (of ``own``) for the items of each bin from 0 to ``count`` - 1.
+
+    The items are first split into runs of ``width`` bins, ``in_run`` telling whether ``k`` belongs to the run
+    that starts at bin ``r``, and then by ``in_bin`` into the bins ``b``.  So a long text's items are not
+    looked at again for every bin.
+    """
+    bins = f"transform(sequence(r, least(r + {width}, {count}) - 1), b -> transform(array(filter(run, k -> {in_bin})), own -> {make})[0])"
+    return f"flatten(transform(sequence(0, {count} - 1, {width}), r -> transform(array(filter({items}, k -> {in_run})), run -> {bins})[0]))"
+
+
 def table(digests: str, tables: str = "1", attempt: int = 0) -> Column:
     """``tables`` (SQL) small tables of the digests in the column ``digests``; every attempt places them anew."""
-    cell = f"""transform(sequence(0, {PARTS * PART_CELLS - 1}), s -> aggregate(filter(own, k -> getbit(k.cells, s) = 1),
-        named_struct('n', 0, 'key', 0L, 'sum', 0L), (c, k) -> named_struct('n', c.n + 1, 'key', c.key ^ k.key, 'sum', c.sum ^ k.sum)))"""
+    total = """aggregate(own, named_struct('n', 0, 'key', 0L, 'sum', 0L),
+        (c, k) -> named_struct('n', c.n + 1, 'key', c.key ^ k.key, 'sum', c.sum ^ k.sum))"""
+    cells = _bins("own", str(PARTS * PART_CELLS), CELL_RUN, f"(k.cells & shiftleft({(1 << CELL_RUN) - 1}, r)) != 0", "getbit(k.cells, b) = 1", total)
     entry = f"""transform(array({_PLACE.format(attempt=attempt)}), p ->
         named_struct('table', {table_of('p', tables)}, 'key', k, 'sum', xxhash64(k, -1), 'cells', {_CELLS}))[0]"""
-    return F.expr(f"""transform(array(transform({digests}, k -> {entry})), entries ->
-        transform(sequence(0, {tables} - 1), t -> transform(array(filter(entries, k -> k.table = t)), own -> {cell})[0]))[0]""")
+    split = _bins("entries", tables, TABLE_RUN, f"k.table >= r and k.table < r + {TABLE_RUN}", "k.table = b", cells)
+    return F.expr(f"transform(array(transform({digests}, k -> {entry})), entries -> {split})[0]")
 
 
 def table_of(place: str, tables: str) -> str:
