@@ -2,9 +2,10 @@
 
 A multinomial logistic regression over hashed runs of one to three words tells licence families from each
 other and from ordinary text.  It is trained on the templates below, on parts of them, and on a sample of
-ordinary paragraphs of the corpus, which make up the class of unknown text.  A prediction counts if it is
-surer than nearly all predictions on ordinary paragraphs that were kept from training, and if the
-paragraph holds enough of a template of the predicted family.
+ordinary paragraphs of the corpus.  A paragraph is a notice if the classifier is surer of that than for
+nearly all ordinary paragraphs that were kept from training, and if it holds enough of a template or the
+wording by which any licence is granted.  Its family is the likeliest of those whose template it holds, or
+``unknown`` if it holds none.  Wording is cheaper to look for, so only paragraphs that have it are classified.
 """
 
 from __future__ import annotations
@@ -61,15 +62,37 @@ TEMPLATES = {
         "Licensed under CC BY-NC-SA 4.0",
         "Licensed under CC BY-NC-ND 4.0",
     ],
+    "all-rights-reserved": [
+        "All rights reserved",
+        "Alle Rechte vorbehalten",
+        "Tous droits réservés",
+        "Todos los derechos reservados",
+    ],
 }
-FAMILIES = ["unknown", *TEMPLATES]
+#: Notices of licences without a family, from which the classifier learns how any notice sounds.
+OTHERS = [
+    "Licensed under the Eclipse Public License 2.0",
+    "Released under the ISC License",
+    "Distributed under the terms of the Boost Software License, Version 1.0",
+    "This file is made available under the terms of the Artistic License",
+    "SPDX-License-Identifier: Zlib",
+    "This is free and unencumbered software released into the public domain",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+]
+#: Wording that grants some licence, in lower-case words with single spaces.
+GRANT = (
+    r"\b(?:licen[sc]ed (?:to \w+ )?under (?:the |terms |of |an? |this )*+(?!licen[sc]e\b)[\p{L}\p{N}]"
+    r"|(?:released|distributed|redistributed|published|available|provided|covered|governed) (?:under|by) (?:the |terms |of |an? |this )*+(?!licen[sc]e\b)(?:[\p{L}\p{N}]+ ){1,8}licen[sc]e\b"
+    r"|spdx licen[sc]e identifier [\p{L}\p{N}]|(?:released|dedicated|placed) (?:in|into|to) the public domain\b|hereby granted\b)"
+)
+FAMILIES = ["text", *TEMPLATES, "unknown"]
 
 #: Ordinary paragraphs used for training and, as many again, for the confidence an answer needs.
 SAMPLE = 2_000
-#: Share of ordinary paragraphs whose confidence an answer must exceed, and of a template's word runs it must hold.
+#: Share of ordinary paragraphs whose confidence a notice must exceed, and of a template's word runs it must hold.
 CONFIDENCE_QUANTILE, TEMPLATE_SHARE = 0.999, 0.6
 #: Paragraphs with these words may be notices and are not used as ordinary text in training.
-NOTICE_WORDS = "licen[sc]e|copy of this software|redistribut"
+NOTICE_WORDS = "licen[sc]e|copy of this software|redistribut|rights reserved|rechte vorbehalten|droits réservés|derechos reservados|public domain|hereby granted"
 _FEATURES = 1 << 14
 #: SQL: a text cut at everything but letters and digits.
 WORDS = r"split(lower(text), '[^\\p{L}\\p{N}]+')"
@@ -88,11 +111,11 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def train(lines: DataFrame) -> tuple[PipelineModel, float]:
-    """The classifier and the confidence that an answer needs, from at most twice ``SAMPLE`` rows of ``lines``."""
+    """The classifier and the confidence that a notice needs, from at most twice ``SAMPLE`` rows of ``lines``."""
     spark = lines.sparkSession
     notices = []
-    for label, family in enumerate(FAMILIES[1:], 1):
-        for template in TEMPLATES[family]:
+    for label, templates in enumerate([*TEMPLATES.values(), OTHERS], 1):
+        for template in templates:
             parts = template.split(" ")
             notices += [(float(label), " ".join(parts[i:j]), 20.0) for i, j in {(0, len(parts)), (0, max(4, len(parts) * 3 // 4)), (len(parts) // 4, len(parts))}]
     known = spark.createDataFrame(notices, "label double, text string, weight double")
@@ -107,22 +130,47 @@ def train(lines: DataFrame) -> tuple[PipelineModel, float]:
         LogisticRegression(featuresCol="features_", labelCol="label", weightCol="weight", predictionCol="label_", probabilityCol="probability_", rawPredictionCol="raw_", family="multinomial", regParam=1e-4, maxIter=20),
     ]
     model = Pipeline(stages=stages).fit(known.union(ordinary.where("trains").drop("trains")))
-    surest = F.array_max(F.slice(vector_to_array("probability_"), 2, len(FAMILIES)))
-    level = model.transform(ordinary.where("not trains")).agg(F.percentile(surest, F.lit(CONFIDENCE_QUANTILE))).first()[0]
+    level = model.transform(ordinary.where("not trains")).agg(F.percentile(1 - vector_to_array("probability_")[0], F.lit(CONFIDENCE_QUANTILE))).first()[0]
     return model, max(0.5, level or 0.0)
 
 
+def word_runs(template: str) -> list[str]:
+    """The distinct runs of three words of a template, as they stand in the ``runs`` of a text."""
+    tokens = "".join(c.lower() if c.isalnum() else " " for c in template).split()
+    return sorted({" ".join(tokens[i : i + 3]) for i in range(len(tokens) - 2)})
+
+
 def similarity(family: str, text_runs: Column) -> Column:
     """The largest share of the word runs of one of the family's templates that the text holds."""
     shares = []
-    for template in TEMPLATES[family]:
-        tokens = "".join(c.lower() if c.isalnum() else " " for c in template).split()
-        n = min(3, len(tokens))
-        own = sorted({" ".join(tokens[i : i + n]) for i in range(len(tokens) - n + 1)})
+    for own in map(word_runs, TEMPLATES[family]):
         shares.append(F.size(F.array_intersect(text_runs, F.array(*map(F.lit, own)))) / F.lit(float(len(own))))
     return F.greatest(*shares)
 
 
+def signs() -> str:
+    """A pattern that every text matches which holds enough of a template or grants a licence.
+
+    Of each template it has as many words, longest first, as leave too few word runs without one of them.
+    """
+    words = {"license", "licence", "domain", "hereby"}
+    for own in (word_runs(t) for templates in TEMPLATES.values() for t in templates):
+        for word in sorted({w for run in own for w in run.split()}, key=lambda w: (-len(w), w)):
+            if sum(words.isdisjoint(run.split()) for run in own) < TEMPLATE_SHARE * len(own):
+                break
+            words.add(word)
+    return "|".join(sorted(words))
+
+
+def worded(paragraphs: DataFrame) -> DataFrame:
+    """The rows whose ``text`` is worded as a notice, with ``shares``, its similarity to each family."""
+    # generating a value keeps the optimizer from repeating its computation for each use
+    words = paragraphs.where(F.lower("text").rlike(signs())).select("*", F.explode(F.array(F.expr(f"filter({WORDS}, w -> w != '')"))).alias("words_"))
+    found = words.select("*", F.explode(F.array(F.expr(runs("words_")))).alias("runs_"))
+    found = found.select("*", F.explode(F.array(F.array(*(similarity(f, F.col("runs_")) for f in TEMPLATES)))).alias("shares"))
+    return found.where((F.array_max("shares") >= TEMPLATE_SHARE) | F.array_join("words_", " ").rlike(GRANT)).drop("words_", "runs_")
+
+
 def find_notices(docs: DataFrame) -> DataFrame:
     """(doc_id, paragraph, family, confidence, similarity) for every paragraph of ``docs`` that is a licence notice.
 
@@ -130,13 +178,13 @@ def find_notices(docs: DataFrame) -> DataFrame:
     """
     lines = paragraphs(docs)
     model, level = train(lines)
-    # generating the probabilities keeps the optimizer from repeating the prediction for each use of them
-    scored = model.transform(lines).select("doc_id", "paragraph", "text", F.explode(F.array(vector_to_array("probability_"))).alias("p"))
-    sure = scored.select("doc_id", "paragraph", "text", F.array_max("p").alias("confidence"), F.array_position("p", F.array_max("p")).cast("int").alias("best"))
-    named = store(sure.where((F.col("best") > 1) & (F.col("confidence") >= level)), "likely-notices")
-    named = named.select("doc_id", "paragraph", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("best")).alias("family"), "confidence", F.expr(f"filter({WORDS}, w -> w != '')").alias("words"))
-    named = named.withColumn("runs", F.expr(runs("words")))
-    share = F.lit(0.0)
-    for family in TEMPLATES:
-        share = F.when(F.col("family") == family, similarity(family, F.col("runs"))).otherwise(share)
-    return named.select("doc_id", "paragraph", "family", "confidence", share.alias("similarity")).where(F.col("similarity") >= TEMPLATE_SHARE)
+    return named(store(worded(lines), "worded-paragraphs"), model, level).select("doc_id", "paragraph", "family", "confidence", "similarity")
+
+
+def named(likely: DataFrame, model: PipelineModel, level: float) -> DataFrame:
+    """The rows of ``worded`` that the classifier takes for notices, with ``family``, ``confidence`` and ``similarity``."""
+    scored = model.transform(likely).select(*likely.columns, F.explode(F.array(vector_to_array("probability_"))).alias("p"))
+    held = [F.when(F.col("shares")[i] >= TEMPLATE_SHARE, F.struct(F.col("p")[i + 1].alias("p"), F.lit(f).alias("family"), F.col("shares")[i].alias("similarity"))) for i, f in enumerate(TEMPLATES)]
+    none = F.struct(F.lit(0.0).alias("p"), F.lit("unknown").alias("family"), F.array_max("shares").alias("similarity"))
+    notices = scored.withColumns({"confidence": 1 - F.col("p")[0], "best": F.coalesce(F.array_max(F.array(*held)), none)}).where(F.col("confidence") >= level)
+    return notices.select(*likely.columns, "best.family", "confidence", "best.similarity")

@@ -209,6 +209,13 @@ def test_license_notices(spark, docs):
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(1, 1, "mit"), (2, 0, "apache")]
 
 
+def test_notices_without_a_licence_or_a_family(spark, docs):
+    texts = ["All rights reserved.", "Licensed under the Eclipse Public License 2.0.", "Distributed under the terms of the Universal Permissive Licence.", "All seats are reserved for members."]
+    extra = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_notices(docs.where("doc_id <> 2003").selectExpr("doc_id + 100 doc_id", "text").union(extra)).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in found) == [(0, "all-rights-reserved"), (1, "unknown"), (2, "unknown")]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert mixing.mixed_documents(none).isEmpty() and simhash.drop_near_duplicates(none).isEmpty()
