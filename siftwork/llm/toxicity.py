@@ -1,8 +1,9 @@
 """Toxicity scores from a linear-chain conditional random field over the words of each sentence.
 
 Documents are labelled as a whole, so the words are labelled first: words and word beginnings that occur
-in many toxic documents and hardly in clean ones mark the toxic words of toxic documents.  The field is
-trained on those labelled words.  Forward-backward gives each word's marginal probability; a document's
+in many toxic documents and hardly in clean ones mark the toxic words of toxic documents.  They are counted
+over all training documents, so a language needs no share of the sample to have its toxic words found.  The
+field is trained on the labelled words of a sample, where all marked words share the same features and weights.  Forward-backward gives each word's marginal probability; a document's
 score comes from the sum of its words' odds, calibrated on the training documents, and words with a
 marginal of one half or more are its offending spans.
 """
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .work import store
 from .words import numbered_words, slices
 
 #: Bounds of the training sample: documents of each label, and characters of one document.
@@ -29,6 +31,8 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 800, 50_000
 TRAINING_WORDS, BEGINNINGS, PASSES = 150_000, (3, 4, 5, 6), 60
 #: Least natural-log evidence, and greatest share of clean documents, of a feature that marks toxic words.
 EVIDENCE, CLEAN_SHARE = 12.0, 0.02
+#: The features of any marked word, as many as a long word has.  No word has them, as words lose their edge punctuation.
+MARKED = ["!" * n for n in range(1, len(BEGINNINGS) + 2)]
 #: Distinct words whose weights a Python worker keeps before it starts afresh.
 KEPT_WORDS = 500_000
 
@@ -70,8 +74,8 @@ def _sigmoid(x):
 class Tagger:
     """The trained field with its calibration; small enough to travel with each task."""
 
-    def __init__(self, weights: dict[str, float], bias: float, step: np.ndarray, scale: tuple[float, float]):
-        self.weights, self.bias, self.step, self.scale = weights, bias, step, scale
+    def __init__(self, weights: dict[str, float], bias: float, step: np.ndarray, scale: tuple[float, float], marks: set[str] = frozenset()):
+        self.weights, self.bias, self.step, self.scale, self.marks = weights, bias, step, scale, marks
         self.known: dict[str, tuple[float, bool]] = {}
 
     def __getstate__(self):
@@ -80,7 +84,9 @@ class Tagger:
     def word(self, word: str) -> tuple[float, bool]:
         """The word's own log-odds, and whether it ends a sentence."""
         if (found := self.known.get(word)) is None:
-            found = self.bias + sum(self.weights.get(f, 0.0) for f in features(word)), word[-1] in ".!?"
+            own = features(word)
+            own = own if self.marks.isdisjoint(own) else MARKED
+            found = self.bias + sum(self.weights.get(f, 0.0) for f in own), word[-1] in ".!?"
             self.known[word] = found
         return found
 
@@ -119,8 +125,11 @@ class Tagger:
         return _sigmoid(self.scale[0] * self.evidence(logits, counts) + self.scale[1]).tolist(), spans
 
 
-def fit(texts: list[str], toxic: list[int]) -> Tagger:
-    """Train on labelled texts.  Without a toxic or a clean one every score is the share of toxic texts."""
+def fit(texts: list[str], toxic: list[int], marks: set[str] | None = None) -> Tagger:
+    """Train on labelled texts.  Without a toxic or a clean one every score is the share of toxic texts.
+
+    ``marks`` are the features that mark toxic words; by default they are found in the texts themselves.
+    """
     # near copies count once: they share the least checksum of their three-word runs
     seen: dict[tuple, int] = {}
     for i, (text, label) in enumerate(zip(texts, toxic)):
@@ -137,19 +146,20 @@ def fit(texts: list[str], toxic: list[int]) -> Tagger:
     within = [Counter(), Counter()]
     for words, label in zip(documents, labels):
         within[int(label)].update({f for fs in {w: fs for w, fs in words}.values() for f in fs if f})
-    clean = within[0]
-    marks = {f for f, n in within[1].items() if n * -math.log(share) >= EVIDENCE and clean[f] <= CLEAN_SHARE * n}
+    if marks is None:
+        clean = within[0]
+        marks = {f for f, n in within[1].items() if n * -math.log(share) >= EVIDENCE and clean[f] <= CLEAN_SHARE * n}
 
-    names = {f: k for k, f in enumerate(f for f in within[1] if within[1][f] > 1)}
+    names = {f: k for k, f in enumerate([*MARKED, *(f for f in within[1] if within[1][f] > 1)])}
     rows, columns, tags, lengths = [], [], [], []
     sentences = []
     for words, label in zip(documents, labels):
         sentence = []
-        marked = [bool(label and not marks.isdisjoint(fs)) for _, fs in words]
+        marked = [not marks.isdisjoint(fs) for _, fs in words]
         if label and not any(marked):
             continue
         for (w, fs), mark in zip(words, marked):
-            sentence.append((fs, mark))
+            sentence.append((MARKED if mark else fs, bool(label and mark)))
             if w[-1] in ".!?":
                 sentences.append(sentence)
                 sentence = []
@@ -169,7 +179,7 @@ def fit(texts: list[str], toxic: list[int]) -> Tagger:
                 total += 1
             lengths.append(len(sentence))
     weights, bias, step = _train(np.array(rows, np.int64), np.array(columns, np.int64), np.array(tags, float), np.array(lengths, np.int64), len(names))
-    tagger = Tagger({f: float(weights[k]) for f, k in names.items() if abs(weights[k]) > 1e-3}, bias, step, (1.0, 0.0))
+    tagger = Tagger({f: float(weights[k]) for f, k in names.items() if abs(weights[k]) > 1e-3}, bias, step, (1.0, 0.0), marks)
     evidence = np.concatenate([tagger.evidence(*tagger.tag(run)) for run in slices(pa.array([texts[i] for i in kept], pa.string()))])
     tagger.scale = _calibrate(evidence, labels)
     tagger.known.clear()
@@ -183,7 +193,7 @@ def _train(rows, columns, tags, lengths, width) -> tuple[np.ndarray, float, np.n
     first[starts] = True
     later = np.flatnonzero(~first)
     seen = np.array([[((tags[later - 1] == i) & (tags[later] == j)).sum() for j in (0, 1)] for i in (0, 1)], float)
-    weights, bias, step = np.zeros(width), -3.0, np.zeros((2, 2))
+    weights, bias, step = np.zeros(width), -6.0, np.zeros((2, 2))
     past, past_bias, past_step = np.full(width, 1e-6), 1e-6, np.full((2, 2), 1e-6)
     for _ in range(PASSES):
         emission = bias + np.bincount(rows, weights[columns], len(tags))
@@ -215,8 +225,39 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(True))
 
 
+def marking_features(docs: DataFrame, labelled: DataFrame) -> set[str]:
+    """The features that mark toxic words, counted over every document of ``labelled`` (doc_id, label).
+
+    Near copies count once, as in ``fit``: they share the least hash of their three-word runs.
+    """
+
+    def parts(words: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 3)))
+        cores = F.array_distinct(F.transform(words, lambda w: F.lower(F.btrim(w, F.lit(_EDGES)))))
+        return F.struct(F.array_min(runs).alias("copy"), F.array_join(cores, " ").alias("cores"))
+
+    def of_word(core: Column) -> Column:
+        return F.array(core, *(F.when(F.length(core) >= n, F.concat(F.substring(core, 1, n), F.lit("*"))) for n in BEGINNINGS))
+
+    # each text becomes its distinct words before it meets its label, so less than the texts is shuffled
+    split = F.array(F.split("text", r"[ \t\n\r\x0b\x0c]+"))
+    short = docs.where("text is not null").select("doc_id", F.explode(F.transform(split, parts)).alias("parts")).select("doc_id", "parts.*")
+    single = short.join(labelled, "doc_id").groupBy("label", "copy").agg(F.min("cores").alias("cores"))
+    # the empty feature, which every document gets, counts the documents
+    held = F.array_distinct(F.concat(F.array(F.lit("")), F.flatten(F.transform(F.split("cores", " "), of_word))))
+    counts = single.select("label", F.explode(held).alias("feature")).where("feature is not null").groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    counts = store(counts.where((F.col("feature") == "") | (F.col("clean") <= CLEAN_SHARE * F.col("toxic"))), "toxic-words")
+    total = counts.where("feature = ''").first()
+    if total is None or not total["toxic"] or not total["clean"]:
+        return set()
+    least = EVIDENCE / -math.log(total["toxic"] / (total["toxic"] + total["clean"]))
+    return {r["feature"] for r in counts.where((F.col("feature") != "") & (F.col("toxic") >= least)).select("feature").collect()}
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Tagger:
-    """Fit on at most ``SAMPLE_DOCUMENTS`` of each label, chosen by a hash of the id among rows not held out.
+    """Find the marks of toxic words in all rows that are not held out, and fit the field on a sample of them.
+
+    The sample has at most ``SAMPLE_DOCUMENTS`` of each label, chosen by a hash of the id.
 
     Labels that are null, and ids labelled both ways, are not used.
     """
@@ -228,7 +269,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Tagger:
     # at most 2 * SAMPLE_DOCUMENTS narrow rows, so this side is always small enough to broadcast
     texts = docs.where(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = texts.dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    return fit([r["text"] for r in rows], [r["label"] for r in rows])
+    return fit([r["text"] for r in rows], [r["label"] for r in rows], marking_features(docs, usable.select("doc_id", "label")))
 
 
 def score(docs: DataFrame, tagger: Tagger) -> DataFrame:

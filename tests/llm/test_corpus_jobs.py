@@ -179,6 +179,15 @@ def test_toxicity_on_unseen_texts():
     assert all(0 <= s <= 1 for s in scores) and spans[-1] == []
 
 
+def test_toxic_words_of_a_rare_language_are_learnt(spark):
+    # one toxic text in a hundred uses the rare word, so a sample holds only a few of them
+    texts = [sentence(12) + (" zumpfig" if i % 200 == 0 else " grobbo" if i % 2 == 0 else "") for i in range(6000)]
+    rows = spark.createDataFrame([(i, t, int(i % 2 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int").cache()
+    tagger = toxicity.train(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    unseen = spark.createDataFrame([(0, sentence(12) + " zumpfig"), (1, sentence(12) + " grobbo"), (2, sentence(12))], "doc_id long, text string")
+    assert [r["toxicity"] >= 0.5 for r in toxicity.score(unseen, tagger).orderBy("doc_id").collect()] == [True, True, False]
+
+
 def test_marginals_equal_enumeration():
     emission, step = np.array([0.3, -1.0, 0.7]), np.array([[0.2, -0.4], [-0.1, 0.5]])
     weight = np.zeros((3, 2))
