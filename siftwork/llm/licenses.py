@@ -6,6 +6,9 @@ ordinary paragraphs of the corpus.  A paragraph is a notice if the classifier is
 nearly all ordinary paragraphs that were kept from training, and if it holds enough of a template or the
 wording by which any licence is granted.  Its family is the likeliest of those whose template it holds, or
 ``unknown`` if it holds none.  Wording is cheaper to look for, so only paragraphs that have it are classified.
+
+A notice may be wrapped, so every run of neighbouring lines that it can fill is judged as a paragraph.  Of
+runs that overlap, the one most like a template stays, and of equals the shortest.
 """
 
 from __future__ import annotations
@@ -93,6 +96,8 @@ SAMPLE = 2_000
 CONFIDENCE_QUANTILE, TEMPLATE_SHARE = 0.999, 0.6
 #: Paragraphs with these words may be notices and are not used as ordinary text in training.
 NOTICE_WORDS = "licen[sc]e|copy of this software|redistribut|rights reserved|rechte vorbehalten|droits réservés|derechos reservados|public domain|hereby granted"
+#: Most words between the first and the last line of a notice; no template has as many.
+REACH = 40
 _FEATURES = 1 << 14
 #: SQL: a text cut at everything but letters and digits.
 WORDS = r"split(lower(text), '[^\\p{L}\\p{N}]+')"
@@ -153,13 +158,13 @@ def signs() -> str:
 
     Of each template it has as many words, longest first, as leave too few word runs without one of them.
     """
-    words = {"license", "licence", "domain", "hereby"}
+    words = {"license", "licence", "licensed", "licenced", "domain", "hereby", "cc"}
     for own in (word_runs(t) for templates in TEMPLATES.values() for t in templates):
         for word in sorted({w for run in own for w in run.split()}, key=lambda w: (-len(w), w)):
             if sum(words.isdisjoint(run.split()) for run in own) < TEMPLATE_SHARE * len(own):
                 break
             words.add(word)
-    return "|".join(sorted(words))
+    return f"(?<![a-z0-9])(?:{'|'.join(sorted(words))})(?![a-z0-9])"
 
 
 def worded(paragraphs: DataFrame) -> DataFrame:
@@ -171,14 +176,53 @@ def worded(paragraphs: DataFrame) -> DataFrame:
     return found.where((F.array_max("shares") >= TEMPLATE_SHARE) | F.array_join("words_", " ").rlike(GRANT)).drop("words_", "runs_")
 
 
+def beginnings(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_id, paragraph, lines): each line with words, and the lines after it that a notice begun there can fill.
+
+    These end before a line without words.  Texts that can't hold a notice are left out.
+    """
+
+    def length(counts: Column, i: Column) -> Column:
+        def step(a: Column, n: Column) -> Column:
+            ended = (a["words"] > REACH) | (n == 0)
+            return F.struct((a["lines"] + F.when(ended, 0).otherwise(1)).alias("lines"), F.when(ended, REACH + 1).otherwise(a["words"] + n).alias("words"))
+
+        return F.aggregate(F.slice(counts, i + 2, F.lit(REACH + 1)), F.struct(F.lit(1).alias("lines"), F.lit(0).alias("words")), step)["lines"]
+
+    def starts(lines: Column) -> Column:
+        counts = F.array(F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+"))))
+        return F.flatten(F.transform(counts, lambda n: F.transform(lines, lambda _, i: F.struct(i.alias("paragraph"), F.slice(lines, i + 1, length(n, i)).alias("lines")))))
+
+    texts = docs.where(F.lower("text").rlike(signs())).select("doc_id", F.monotonically_increasing_id().alias("text_id"), "text")
+    # a lambda's argument is computed once, however often it is used
+    begun = texts.select("doc_id", "text_id", F.explode(F.flatten(F.transform(F.array(F.split("text", r"\n")), starts))).alias("begun"))
+    return begun.select("doc_id", "text_id", "begun.*").where(F.col("lines")[0].rlike(r"\p{L}"))
+
+
+def apart(notices: DataFrame) -> DataFrame:
+    """The notices of each text without those that overlap a better one."""
+    rank = F.struct((-F.col("similarity")).alias("unlike"), (F.col("last") - F.col("paragraph")).alias("more"), "paragraph", "last", "family", "confidence", "similarity")
+    ranked = notices.groupBy("text_id").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(rank)).alias("ranked"))
+
+    def add(kept: Column, n: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["paragraph"] <= n["last"]) & (n["paragraph"] <= k["last"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(n)))
+
+    return ranked.select("doc_id", F.explode(F.aggregate("ranked", F.slice("ranked", 1, 0), add)).alias("notice")).select("doc_id", "notice.*")
+
+
 def find_notices(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, family, confidence, similarity) for every paragraph of ``docs`` that is a licence notice.
+    """(doc_id, paragraph, family, confidence, similarity) for every licence notice; ``paragraph`` is its first line.
 
     Null, empty and wordless texts have no paragraphs and give no rows.
     """
-    lines = paragraphs(docs)
-    model, level = train(lines)
-    return named(store(worded(lines), "worded-paragraphs"), model, level).select("doc_id", "paragraph", "family", "confidence", "similarity")
+    model, level = train(paragraphs(docs))
+    # what the longest run from a line doesn't hold, no shorter one does
+    longest = store(worded(beginnings(docs).withColumn("text", F.array_join("lines", " "))).drop("text", "shares"), "notice-beginnings")
+    cut = F.transform(F.sequence(F.lit(1), F.size("lines")), lambda n: F.array_join(F.slice("lines", 1, n), " "))
+    every = longest.select("doc_id", "text_id", "paragraph", F.posexplode(cut).alias("more", "text")).withColumn("last", F.col("paragraph") + F.col("more"))
+    notices = named(store(worded(every), "worded-paragraphs"), model, level)
+    return apart(notices).select("doc_id", "paragraph", "family", "confidence", "similarity")
 
 
 def named(likely: DataFrame, model: PipelineModel, level: float) -> DataFrame:

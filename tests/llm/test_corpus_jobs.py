@@ -225,6 +225,18 @@ def test_notices_without_a_licence_or_a_family(spark, docs):
     assert sorted((r["doc_id"], r["family"]) for r in found) == [(0, "all-rights-reserved"), (1, "unknown"), (2, "unknown")]
 
 
+def test_wrapped_notices(spark, docs):
+    texts = [
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.",
+        f"{sentence(9)}\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:",
+        "This work is licensed under a Creative Commons Attribution\n-NonCommercial 4.0 International License.",
+        "Released under the MIT License.\nReleased under the MIT License.",
+    ]
+    extra = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_notices(docs.where("doc_id <> 2003").selectExpr("doc_id + 100 doc_id", "text").union(extra)).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(0, 0, "gpl"), (1, 2, "bsd"), (2, 0, "cc-by-nc"), (3, 0, "mit"), (3, 1, "mit")]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert mixing.mixed_documents(none).isEmpty() and simhash.drop_near_duplicates(none).isEmpty()
