@@ -1,7 +1,8 @@
 """Private values in texts, replaced by keyed surrogates of the same type and form.
 
 A surrogate is a function of a secret key and the value, so every mention of a value gets the same
-replacement wherever it stands, and nothing has to be shuffled to agree on it.  Two values may still be
+replacement wherever it stands, and nothing has to be shuffled to agree on it.  Surnames and given names are
+values of their own, so a person named in full and by surname alone stays one person.  Two values may still be
 given one surrogate.  Such collisions are found among the distinct values of the corpus; all but one of
 the values try again, and only those exceptions are joined to the documents that mention them.
 """
@@ -80,21 +81,31 @@ def _card(value: Column, seed: Column) -> Column:
     return F.concat(body, F.pmod(10 - total % 10, F.lit(10)).cast("string"))
 
 
-def _name(value: Column, seed: Column) -> Column:
-    """The same title, a given name of the same gender and script if one was there, and a new surname."""
+def _is_name(value: Column) -> Column:
+    return value.rlike(rf"^(?:{PATTERNS['name']})$")
+
+
+def name_parts(value: Column) -> Column:
+    """The surname of a name and then the given name, if there is one, each after a word that says which it is."""
     parts = F.split(value, " ")
-    title, size = F.element_at(parts, 1), F.size(parts)
-    gender = F.when(F.rtrim(F.regexp_replace(title, r"\.", "")).isin(WOMEN), "f").otherwise("m")
-    script = F.when(F.element_at(parts, -1).rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    given = F.lit(None).cast("string")
+    gender = F.when(F.rtrim(F.regexp_replace(F.element_at(parts, 1), r"\.", "")).isin(WOMEN), "f").otherwise("m")
+    surname = F.concat(F.lit("surname "), F.element_at(parts, -1))
+    return F.when(F.size(parts) > 2, F.array(surname, F.concat(gender, F.lit(" "), F.get(parts, F.lit(1))))).otherwise(F.array(surname))
+
+
+def _name_part(part: Column, attempt: Column, seed: Column) -> Column:
+    """A new surname, or a given name of the same gender and script; later attempts give double names."""
+    kind, own = F.substring_index(part, " ", 1), F.substring_index(part, " ", -1)
+    script = F.when(own.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    made = _characters(F.concat(own, F.repeat(F.lit("x"), attempt)), seed)
     for (s, g), names in GIVEN.items():
-        choice = F.element_at(F.array(*map(F.lit, names)), (F.pmod(F.xxhash64(seed, F.lit("given")), F.lit(len(names))) + 1).cast("int"))
-        given = F.when((script == s) & (gender == g), choice).otherwise(given)
-    return F.concat_ws(" ", title, F.when(size > 2, given), _characters(F.element_at(parts, -1), seed))
+        choices = F.transform(F.sequence(F.lit(0), attempt), lambda i: F.element_at(F.array(*map(F.lit, names)), (F.pmod(F.xxhash64(seed, i), F.lit(len(names))) + 1).cast("int")))
+        made = F.when((script == s) & (kind == g), F.array_join(choices, "-")).otherwise(made)
+    return F.concat(kind, F.lit(" "), made)
 
 
 def surrogate(value: Column, attempt: Column, key: str) -> Column:
-    """The replacement of ``value``; a higher ``attempt`` gives another one, longer where the form allows it."""
+    """The replacement of ``value``, which may be one of ``name_parts`` but no whole name; a higher ``attempt`` gives another one, longer where the form allows it."""
     kind = kind_of(value)
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), value, attempt.cast("string")), 256)
     more = F.repeat(F.lit("x"), attempt)
@@ -103,12 +114,12 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
     label = F.regexp_extract(value, r"^([A-Za-z_]+\s?[=:]\s?[\"']?)", 1)
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D))?", 0)
     return (
-        F.when(kind == "email", F.concat(_characters(F.concat(local, more), seed), F.lit("@"), _characters(F.regexp_extract(host, r"^(.*)\.", 1), F.sha2(F.concat_ws("\x1f", F.lit(key), host), 256)), F.lit("."), F.substring_index(host, ".", -1)))
+        F.when(value.rlike("^(?:surname|[fm]) "), _name_part(value, attempt, seed))
+        .when(kind == "email", F.concat(_characters(F.concat(local, more), seed), F.lit("@"), _characters(F.regexp_extract(host, r"^(.*)\.", 1), F.sha2(F.concat_ws("\x1f", F.lit(key), host), 256)), F.lit("."), F.substring_index(host, ".", -1)))
         .when(kind == "ip", F.array_join(octets, "."))
         .when(kind == "card", _card(value, seed))
         .when(kind == "access", F.concat(F.substring(value, 1, 4), _characters(F.substring(value, 5, 1 << 20), seed)))
         .when(kind == "secret", F.concat(label, _characters(F.concat(F.substring(value, F.length(label) + 1, F.length(value)), more), seed)))
-        .when(kind == "name", _name(F.concat(value, more), seed))
         .when(kind == "phone", F.concat(country, _characters(F.substring(value, F.length(country) + 1, F.length(value)), seed, digit_from=2)))
         .otherwise(_characters(value, seed))
     )
@@ -142,12 +153,21 @@ def replace_private(docs: DataFrame, key: str, text: str = "text", doc_id: str =
     row = F.xxhash64(F.col(doc_id), F.col(text))
     mentions = store(
         docs.select(row.alias("row"), F.explode(F.array_distinct(found_values(F.col(text)))).alias("value")), "private-mentions")
+    mentions = mentions.select("row", F.explode(F.when(_is_name(F.col("value")), name_parts(F.col("value"))).otherwise(F.array("value"))).alias("value"))
     exceptions = settle(mentions.select("value").distinct(), lambda v, n: surrogate(v, n, key))
     # one small row for each document that mentions an exception
     retries = store(
         mentions.join(exceptions, "value").distinct().groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("retries_")),
         "private-retries")
-    values = F.transform(F.col("values_"), lambda v: surrogate(v, F.coalesce(F.element_at(F.col("retries_"), v), F.lit(0)), key))
+
+    def settled(value: Column) -> Column:
+        return surrogate(value, F.coalesce(F.element_at(F.col("retries_"), value), F.lit(0)), key)
+
+    def renamed(name: Column) -> Column:
+        parts = F.reverse(F.transform(name_parts(name), lambda p: F.substring_index(settled(p), " ", -1)))
+        return F.concat_ws(" ", F.substring_index(name, " ", 1), parts)
+
+    values = F.transform(F.col("values_"), lambda v: F.when(_is_name(v), renamed(v)).otherwise(settled(v)))
     between = F.split(F.col(text), _ANY, -1)
     rewritten = F.array_join(F.zip_with(between, values, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return (

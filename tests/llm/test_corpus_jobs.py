@@ -155,6 +155,17 @@ def test_surrogates_keep_form_and_tell_values_apart(spark):
     assert [out[i]["text"] for i in (4, 5, 6)] == [None, "", "nothing here"]
 
 
+def test_a_person_keeps_one_surname(spark):
+    # all names are made up for the test
+    given = ["Jane", "Mary", "Ruth", "Edith", "Agnes", "Joan", "Alice", "Emma", "Grace", "Ivy"]
+    texts = ["Mrs Jane Smith met Mr Brown. Mrs Smith left.", "; ".join(f"Mrs {g} Smith" for g in given), "Mrs Jane Brown"]
+    out = [r["text"] for r in surrogates.replace_private(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    jane, smith, brown = re.fullmatch(r"Mrs (\S+) (\w+) met Mr (\w+)\. Mrs \2 left\.", out[0]).groups()
+    people = out[1].split("; ")
+    assert people[0] == f"Mrs {jane} {smith}" and {p.split(" ")[2] for p in people} == {smith} and len(set(people)) == len(given)
+    assert out[2] == f"Mrs {jane} {brown}" and smith != brown
+
+
 def test_colliding_surrogates_are_settled(spark):
     values = spark.createDataFrame([(f"v{i}",) for i in range(50)], "value string")
     make = lambda v, n: F.concat(F.pmod(F.xxhash64(v, n), F.lit(40)).cast("string"), F.repeat(F.lit("-"), n))
