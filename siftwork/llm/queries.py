@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import embeddings, licenses, mixing, packing, sharding, simhash, surrogates, token_files, toxicity, version_sketch
+from . import (
+    embeddings, filter_audit, licenses, mixing, packing, repeats, sharding, simhash, surrogates, token_files, toxicity, version_sketch, whitening,
+)
 from .work import store
 
 
@@ -95,3 +97,22 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paragraph that is a licence notice, with its licence family."""
     return licenses.find_notices(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 or more bytes that earlier documents hold."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "spans")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every step of all 120 orders of five quality filters removes, for each source of the documents."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the 16 directions of greatest variance, each scaled to variance one."""
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings"), components=16)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    return white.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
