@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 from .words import slices
 
 #: Bytes of an anchor, and bytes of segments that a bucket should hold.
-GRAM, BUCKET_BYTES = 12, 48_000_000
+GRAM, BUCKET_BYTES = 8, 48_000_000
 #: Bytes of text that are cut into segments at once; longer texts are cut in several overlapping parts.
 PART_BYTES = 4_000_000
+#: How hard segments are compressed for their way to the buckets.
+LEVEL = 6
 #: Bytes of the sample that shows which anchors are common, and the share of its documents that makes one common.
 SAMPLE_BYTES, COMMON_SHARE = 32_000_000, 0.002
 #: Slots of the table of common anchors.
@@ -49,8 +51,7 @@ def _loads(data: np.ndarray, kind: str) -> np.ndarray:
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` bytes at every position."""
-    n = max(0, len(data) - GRAM + 1)
-    return _mixed(_loads(data, "<u8")[:n] * _MIX[0] + _loads(data, "<u4")[8 : 8 + n].astype(np.uint64) * _MIX[1])
+    return _mixed(_loads(data, "<u8") * _MIX[0])
 
 
 def row_hashes(rows: np.ndarray) -> np.ndarray:
@@ -191,12 +192,13 @@ def _later(rank: np.ndarray, further: int, left: np.ndarray) -> np.ndarray:
     return np.where(left >= further, later, 0)
 
 
-def _shared(rows: np.ndarray, anchors: np.ndarray, sizes: np.ndarray, docs: np.ndarray, min_bytes: int) -> np.ndarray:
+def _shared(rows: np.ndarray, segments: np.ndarray, min_bytes: int) -> np.ndarray:
     """Segments that may share a string with another document.
 
     A common string reaches at least half of what surrounds the anchor to one side of it, so the anchor
     with that side must occur in two documents.
     """
+    anchors, sizes, docs = segments["anchor"].astype(np.int64), segments["size"], segments["doc"]
     side = (min_bytes - GRAM) // 2
     width, keep = GRAM + side, np.zeros(len(rows), bool)
     flat = rows.ravel()
@@ -214,11 +216,27 @@ def _shared(rows: np.ndarray, anchors: np.ndarray, sizes: np.ndarray, docs: np.n
     return keep
 
 
-_BLOCK = np.dtype([("doc", "<i8"), ("text", "<i8"), ("start", "<i8"), ("size", "<i4"), ("anchor", "<i4")])
+#: What is known of a segment beside its bytes; its anchor is 255 if its repetition is settled.
+_SEGMENT = np.dtype([("doc", "<i8"), ("text", "<u4"), ("start", "<u4"), ("size", "u1"), ("anchor", "u1")])
+_SETTLED = 255
+
+
+def squeezed(segments: np.ndarray) -> bytes:
+    """Segments compressed byte by byte place, with documents as steps from one to the next."""
+    segments = segments.copy()
+    segments["doc"][1:] = np.diff(segments["doc"])
+    return zstandard.compress(segments.view(np.uint8).reshape(len(segments), -1).T.tobytes(), LEVEL)
+
+
+def expanded(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(_SEGMENT.itemsize, -1)
+    segments = planes.T.copy().view(_SEGMENT).ravel()
+    segments["doc"] = np.cumsum(segments["doc"])
+    return segments
 
 
 def find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """(doc, text, start, stop): byte spans of documents (doc, text hash, bytes) that documents with smaller ids hold too."""
+    """(doc, text, start, stop): byte spans of documents (doc, text checksum, body, size) that documents with smaller ids hold too."""
     total = docs.agg(F.sum("size")).first()[0] or 0
     width = -(-(2 * min_bytes - GRAM) // 8) * 8 + 8
     buckets = max(1, math.ceil(total * 2 * width / (min_bytes - GRAM + 2) / BUCKET_BYTES))
@@ -248,48 +266,46 @@ def find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
         rows[np.arange(width) >= sizes[:, None]] = 0
         doc = np.searchsorted(all_ends, starts + begin, "right")
         first_byte = np.concatenate([[0], all_ends])[doc]
-        block = np.zeros(len(starts), _BLOCK)
+        block = np.zeros(len(starts), _SEGMENT)
         block["doc"], block["text"], block["start"] = ids[doc], texts[doc], starts + begin - first_byte
         block["size"], block["anchor"] = sizes, anchors - starts
         # what a smaller document of the same part holds is settled here and travels without its text
         settled = distinct_rows(rows, block["doc"])[1]
-        block["anchor"][settled] = -1
+        block["anchor"][settled] = _SETTLED
         bucket = (hashes >> np.uint64(8)) % np.uint64(buckets)
         order = np.lexsort((settled, bucket))
         edges = np.concatenate([[0], np.flatnonzero(np.diff(bucket[order])) + 1, [len(order)]])
-        squeeze = zstandard.ZstdCompressor(level=1).compress
         heads, bodies, numbers = [], [], []
         for a, b in zip(edges[:-1], edges[1:]):
             chosen = order[a:b]
-            heads.append(squeeze(block[chosen].tobytes()))
-            bodies.append(squeeze(rows[chosen[~settled[chosen]]].tobytes()))
+            heads.append(squeezed(block[chosen]))
+            bodies.append(zstandard.compress(rows[chosen[~settled[chosen]]].tobytes(), LEVEL))
             numbers.append(int(bucket[chosen[0]]))
         yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(heads, pa.binary()), pa.array(bodies, pa.binary())], ["bucket", "segments", "bytes"])
 
     def match(table: pa.Table) -> pa.Table:
-        expand = zstandard.ZstdDecompressor().decompress
-        block = np.concatenate([np.frombuffer(expand(b.as_py()), _BLOCK) for b in table["segments"]])
-        rows = np.frombuffer(b"".join(expand(b.as_py()) for b in table["bytes"]), np.uint8).reshape(-1, width)
-        settled = block["anchor"] < 0
-        spans = [block[settled]]
-        block = block[~settled]
-        likely = _shared(rows, block["anchor"], block["size"], block["doc"], min_bytes)
+        block = np.concatenate([expanded(b.as_py()) for b in table["segments"]])
+        rows = np.frombuffer(b"".join(zstandard.decompress(b.as_py()) for b in table["bytes"]), np.uint8).reshape(-1, width)
+        settled = block["anchor"] == _SETTLED
+        spans, block = [block[settled]], block[~settled]
+        likely = _shared(rows, block, min_bytes)
         block, rows = block[likely], rows[likely]
-        if len(block):
-            first, covered = distinct_rows(rows, block["doc"])
-            spans.append(block[covered])
-            strings, which = np.unique(first, return_inverse=True)
-            index = RunLengthIndex(rows[strings], block["size"][strings].astype(np.int64), block["doc"][strings], min_bytes)
-            found = index.repeated()[which[~covered]]
-            block = block[~covered]
-            edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-            (row, begin), stop = np.nonzero(edge == 1), np.nonzero(edge == -1)[1]
-            part = block[row].copy()
-            part["start"] += begin
-            part["size"] = stop - begin + min_bytes - 1
-            spans.append(part)
-        spans = np.concatenate(spans)
-        return pa.table({"doc": spans["doc"], "text": spans["text"], "start": spans["start"], "stop": spans["start"] + spans["size"]})
+        first, covered = distinct_rows(rows, block["doc"])
+        spans.append(block[covered])
+        # a string whose copies are all settled now shares nothing with the other strings, so few are left to index
+        strings = np.unique(first)
+        strings = strings[_shared(rows[strings], block[strings], min_bytes)]
+        index = RunLengthIndex(rows[strings], block["size"][strings].astype(np.int64), block["doc"][strings], min_bytes)
+        left = np.flatnonzero(~covered & np.isin(first, strings))
+        found, block = index.repeated()[np.searchsorted(strings, first[left])], block[left]
+        edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+        (row, begin), stop = np.nonzero(edge == 1), np.nonzero(edge == -1)[1]
+        part = block[row]
+        part["start"] += begin.astype(np.uint32)
+        part["size"] = stop - begin + min_bytes - 1
+        spans = np.concatenate([*spans, part])
+        start = spans["start"].astype(np.int64)
+        return pa.table({"doc": spans["doc"], "text": spans["text"].astype(np.int64), "start": start, "stop": start + spans["size"]})
 
     packed = docs.where("doc is not null").select("doc", "text", "body").mapInArrow(segments, "bucket int, segments binary, bytes binary")
     return packed.groupBy("bucket").applyInArrow(match, "doc long, text long, start long, stop long")
@@ -323,11 +339,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     Returns doc_id, n_bytes, n_removed, n_spans, ``kept`` (binary: the remaining UTF-8 bytes) and the removed
     ``spans`` (start, stop) in bytes.  Null texts count as empty.  Rows that share an id are documents of
-    equal rank and take nothing from each other; rows without an id keep all their text and take none.
+    equal rank and take nothing from each other (a checksum tells their texts apart); rows without an id
+    keep all their text and take none.  ``min_bytes`` may be 16 to 120.
     An empty table gives an empty one.
     """
     body = F.coalesce("text", F.lit(""))
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("text"), body.alias("body"), F.octet_length(body).cast("long").alias("size"))
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc"), F.crc32(body.cast("binary")).alias("text"), body.alias("body"), F.octet_length(body).cast("long").alias("size"))
     spans = find_repeats(keyed, min_bytes).groupBy("doc", "text").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
     joined = keyed.drop("size").join(spans.hint("shuffle_hash"), ["doc", "text"], "left").select("doc", "body", "found")
 
