@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from ..sources.feeds import json_object
 from .numbers import to_millis, to_number
 
-# Wire schema of a tick message body.  The required fields are variants, so that
-# their JSON types can be checked.
+# Wire schema of a tick message body.  The fields are variants, so that their JSON types can be checked.
 TICK_WIRE_SCHEMA = (
-    "symbol variant, last_time variant, price variant, trace_id string, "
-    "parent_span_id string, is_sampled string"
+    "symbol variant, last_time variant, price variant, trace_id variant, parent_span_id variant, is_sampled variant"
 )
 
 # Largest epoch-millisecond value whose microseconds still fit in a timestamp.
@@ -51,41 +49,35 @@ def parse_body(value: str | Column) -> tuple[Column, Column]:
     return utf8, json_object(F.when(utf8, text), TICK_WIRE_SCHEMA)
 
 
-def typed_text(field: Column, *types: str) -> Column:
-    """A variant's value as text if its JSON type is one of ``types``, else NULL."""
-    kind = F.regexp_extract(F.schema_of_variant(field), r"^[A-Z]+", 0)
-    return F.when(kind.isin(*types), F.variant_get(field, "$", "string"))
-
-
-def is_missing(field: Column) -> Column:
-    """Whether a variant field is absent or JSON null."""
-    return field.isNull() | F.is_variant_null(field)
+def field_texts(rec: str | Column) -> Column:
+    """Each field of a parsed body (see ``parse_body``) as ``kind``, its JSON type, and ``text``."""
+    rec = _col(rec)
+    names = ("symbol", "last_time", "price", "trace_id", "parent_span_id", "is_sampled")
+    both = lambda f: F.struct(F.schema_of_variant(f).alias("kind"), F.variant_get(f, "$", "string").alias("text"))
+    return F.struct(*[both(rec.getField(name)).alias(name) for name in names])
 
 
-def decoded_fields(utf8: str | Column, rec: str | Column) -> dict[str, Column]:
-    """Typed fields and validity flags from a parsed body (see ``parse_body``).
+def tick_fields(fields: str | Column) -> Column:
+    """The typed tick in ``field_texts``, with ``missing`` set if a required field is absent or null.
 
-    Keys: ``utf8``, ``is_object``, ``rec``, ``symbol``, ``last_ms``,
-    ``trade_time``, ``price``, ``trace_id``, ``parent_span_id``, ``is_sampled``.
-    Parse in one projection and derive these in the next, so that the JSON is
-    parsed once per message.
+    A field of the wrong JSON type or form is NULL.
     """
-    rec = _col(rec)
-    is_object = rec.isNotNull()
-    last_ms = to_millis(typed_text(rec.getField("last_time"), "BIGINT", "STRING"))
-    sampled = F.lower(rec.getField("is_sampled"))
-    return {
-        "utf8": _col(utf8),
-        "is_object": is_object,
-        "rec": rec,
-        "symbol": typed_text(rec.getField("symbol"), "STRING"),
-        "last_ms": last_ms,
-        "trade_time": epoch_millis_to_timestamp(last_ms),
-        "price": to_number(typed_text(rec.getField("price"), "BIGINT", "DECIMAL", "DOUBLE", "STRING"), padded=True),
-        "trace_id": rec.getField("trace_id"),
-        "parent_span_id": rec.getField("parent_span_id"),
-        "is_sampled": F.when(sampled == "true", F.lit(True)).when(sampled == "false", F.lit(False)),
-    }
+    fields = _col(fields)
+
+    def typed(name: str, *kinds: str) -> Column:
+        return F.when(fields[name]["kind"].isin(*kinds), fields[name]["text"])
+
+    number = ~fields["price"]["kind"].isin("BOOLEAN") & ~fields["price"]["kind"].rlike("^(ARRAY|OBJECT)")
+    last_ms = to_millis(typed("last_time", "BIGINT", "STRING"))
+    return F.struct(
+        (fields["symbol"]["text"].isNull() | fields["last_time"]["text"].isNull() | fields["price"]["text"].isNull()).alias("missing"),
+        typed("symbol", "STRING").alias("symbol"),
+        epoch_millis_to_timestamp(last_ms).alias("trade_time"),
+        F.when(number, to_number(fields["price"]["text"], padded=True)).alias("price"),
+        typed("trace_id", "STRING").alias("trace_id"),
+        typed("parent_span_id", "STRING").alias("parent_span_id"),
+        typed("is_sampled", "BOOLEAN").cast("boolean").alias("is_sampled"),
+    )
 
 
 def plain_text(price: str | Column) -> Column:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ticks import (
-    decoded_fields,
-    plain_text,
     encode_average,
     encode_tick,
-    is_missing,
+    field_texts,
     parse_body,
+    plain_text,
+    tick_fields,
     to_epoch_millis,
     trace_id_for,
 )
@@ -35,32 +35,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``bad_value`` (a field of the wrong form).
     """
     utf8, rec = parse_body("value")
-    parsed = messages.select(
-        "topic", "partition", "offset", "timestamp", "value", utf8.alias("_utf8"), rec.alias("_rec")
-    )
-    d = decoded_fields("_utf8", "_rec")
-    rec = d["rec"]
-    missing = (
-        is_missing(rec.getField("symbol")) | is_missing(rec.getField("last_time")) | is_missing(rec.getField("price"))
-    )
-    bad = d["symbol"].isNull() | d["trade_time"].isNull() | d["price"].isNull()
+    kept = ["topic", "partition", "offset", F.col("timestamp").alias("arrival"), "value"]
+    parsed = messages.select(*kept, utf8.alias("utf8"), rec.alias("rec"))
+    # behind a generator every value is derived once, however often it is used later
+    once = lambda value: F.explode(F.array(value))
+    texts = parsed.select("topic", "partition", "offset", "arrival", "value", "utf8", F.col("rec").isNotNull().alias("is_object"), once(field_texts("rec")).alias("texts"))
+    typed = texts.select("topic", "partition", "offset", "arrival", "value", "utf8", "is_object", once(tick_fields("texts")).alias("t"))
     reason = (
-        F.when(~d["utf8"], "bad_encoding")
-        .when(~d["is_object"], "not_json")
-        .when(missing, "missing_field")
-        .when(bad, "bad_value")
+        F.when(~F.col("utf8"), "bad_encoding")
+        .when(~F.col("is_object"), "not_json")
+        .when(F.col("t.missing"), "missing_field")
+        .when(F.col("t.symbol").isNull() | F.col("t.trade_time").isNull() | F.col("t.price").isNull(), "bad_value")
     )
-    return parsed.select(
-        "topic", "partition", "offset",
-        F.col("timestamp").alias("arrival"),
-        d["symbol"].alias("symbol"),
-        d["trade_time"].alias("trade_time"),
-        d["price"].alias("price"),
-        d["trace_id"].alias("trace_id"),
-        d["parent_span_id"].alias("parent_span_id"),
-        d["is_sampled"].alias("is_sampled"),
-        reason.alias("reason"),
-        "value",
+    return typed.select(
+        "topic", "partition", "offset", "arrival",
+        "t.symbol", "t.trade_time", "t.price", "t.trace_id", "t.parent_span_id", "t.is_sampled",
+        reason.alias("reason"), "value",
     )
 
 
@@ -74,17 +64,25 @@ def valid_ticks(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull())
 
 
+def once_per_message(messages: DataFrame) -> DataFrame:
+    """Messages without the copies of a (topic, partition, offset).
+
+    Raw bodies are hardly larger than decoded ones, so copies go first: each body is
+    then decoded once, and decoding spreads over all partitions of the shuffle.
+    """
+    return messages.dropDuplicates(["topic", "partition", "offset"])
+
+
 def tick_records(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per valid message (a message is one topic/partition/offset; copies collapse)."""
     cols = list(TICK_COLUMNS) + (["value"] if keep_value else [])
-    return valid_ticks(decode_messages(messages)).dropDuplicates(["topic", "partition", "offset"]).select(*cols)
+    return valid_ticks(decode_messages(once_per_message(messages))).select(*cols)
 
 
 def tick_rejections(messages: DataFrame) -> DataFrame:
     """``(partition, offset, arrival, reason)`` of each message that is not a valid tick."""
-    decoded = decode_messages(messages).select("topic", "partition", "offset", "arrival", "reason")
-    once = decoded.dropDuplicates(["topic", "partition", "offset"])
-    return once.where(F.col("reason").isNotNull()).select("partition", "offset", "arrival", "reason")
+    decoded = decode_messages(once_per_message(messages))
+    return decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "arrival", "reason")
 
 
 def window_average(ticks: DataFrame, every: str = "5 seconds", time_col: str = "trade_time",
@@ -117,11 +115,14 @@ def latest_per_key(ticks: DataFrame, order_cols=ARRIVAL_ORDER, price_type: str =
     return resolved.select("symbol", "trade_time", F.col("last.price").cast(price_type).alias("price"))
 
 
-def deduplicate_bodies(ticks: DataFrame) -> DataFrame:
-    """Keeps, per distinct message body, the copy that arrived first (needs ``value``)."""
-    first = F.min(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], "symbol", "trade_time", "price"))
-    kept = ticks.groupBy("value").agg(first.alias("t"))
-    return kept.select("t.partition", "t.offset", "t.arrival", "t.symbol", "t.trade_time", "t.price")
+def deduplicated_ticks(messages: DataFrame) -> DataFrame:
+    """Valid ticks, of each distinct message body only the copy that arrived first.
+
+    Bodies are compared before they are decoded, so each is decoded once.
+    """
+    first = messages.groupBy("value").agg(F.min(F.struct("timestamp", "partition", "offset", "topic")).alias("first"))
+    decoded = decode_messages(first.select("first.*", "value"))
+    return valid_ticks(decoded).select("partition", "offset", "arrival", "symbol", "trade_time", "price")
 
 
 def late_ticks(ticks: DataFrame, delay_seconds: float = 10.0, bucket: str = "1 minute") -> DataFrame:

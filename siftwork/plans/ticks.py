@@ -63,12 +63,17 @@ def latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ticks with re-sent copies of a body removed, the first arrival kept."""
-    return ops.deduplicate_bodies(ops.valid_ticks(ops.decode_messages(messages(spark, data_dir))))
+    return ops.deduplicated_ticks(messages(spark, data_dir))
 
 
 def late_ticks(spark: SparkSession, data_dir: str, delay_seconds: float = 10.0) -> DataFrame:
-    """Ticks arriving more than ``delay_seconds`` behind the newest trade time already seen."""
-    return ops.late_ticks(tick_records(spark, data_dir), delay_seconds)
+    """Ticks arriving more than ``delay_seconds`` behind the newest trade time already seen.
+
+    The report reads the ticks twice, so their few columns are written out once instead of decoding the topic again.
+    """
+    path = f"{run_folder(spark, 'late-ticks')}/ticks"
+    tick_records(spark, data_dir).select("partition", "offset", "arrival", "symbol", "trade_time").write.parquet(path)
+    return ops.late_ticks(spark.read.parquet(path), delay_seconds)
 
 
 def tick_gaps(spark: SparkSession, data_dir: str, minutes: float = 60.0) -> DataFrame:

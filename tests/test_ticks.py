@@ -103,3 +103,22 @@ REFERENCE = {
 def test_matches_reference_sql(spark, medium_dir, duck_medium, name):
     job, sql = REFERENCE[name]
     assert_same_bag(job(spark, medium_dir), duck_medium.sql(sql))
+
+
+def test_trace_fields_keep_their_json_types(spark):
+    bodies = [
+        '{"symbol": "A", "last_time": 1, "price": 2, "trace_id": 7, "parent_span_id": true, "is_sampled": "true"}',
+        '{"symbol": "B", "last_time": "1", "price": " 1.5e2 ", "trace_id": "7", "parent_span_id": "p", "is_sampled": false}',
+        '{"symbol": "C", "last_time": 1, "price": [3]}',
+        '{"symbol": "D", "last_time": 1.5, "price": 3}',
+        '{"symbol": 5, "last_time": 1, "price": 3}',
+        '{"symbol": "E", "last_time": 1, "price": true}',
+        '{"symbol": "F", "last_time": 1, "price": null}',
+    ]
+    at = datetime.datetime(2026, 3, 2)
+    rows = [("t", 0, i, at, bytearray(b.encode())) for i, b in enumerate(bodies)]
+    decoded = ops.decode_messages(spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary"))
+    got = {r["offset"]: (r["symbol"], r["price"], r["trace_id"], r["parent_span_id"], r["is_sampled"], r["reason"]) for r in decoded.collect()}
+    assert got[0] == ("A", 2.0, None, None, None, None)
+    assert got[1] == ("B", 150.0, "7", "p", False, None)
+    assert [got[i][-1] for i in range(2, 7)] == ["bad_value", "bad_value", "bad_value", "bad_value", "missing_field"]

@@ -68,9 +68,38 @@ def test_implicit_closing():
     assert [(r[0], r[1], r[2], r[4]) for r in rows] == [(0, 5, "A", "x"), (1, 6, "C <1>", "y")]
 
 
+def outline(node) -> str:
+    return "".join(c if isinstance(c, str) else f"<{c.tag}>{outline(c)}</{c.tag}>" for c in node.children)
+
+
+@pytest.mark.parametrize("html, tree", [
+    ("<b>1<p>2</b>3</p>", "<b>1</b><p><b>2</b>3</p>"),
+    ("<p>1<b>2<i>3</b>4</i>5</p>", "<p>1<b>2<i>3</i></b><i>4</i>5</p>"),
+    ("<table><b><tr><td>aaa</td></tr>bbb</table>ccc", "<b></b><b>bbb</b><table><tbody><tr><td>aaa</td></tr></tbody></table><b>ccc</b>"),
+    ("<table><td>1<td>2<tr><td>3</table>", "<table><tbody><tr><td>1</td><td>2</td></tr><tr><td>3</td></tr></tbody></table>"),
+    ("<a>1<table><a>2</a></table>3", "<a>1<a>2</a><table></table></a>3"),
+    ("<p>A<table><tr><td><p>B</table>C", "<p>A<table><tbody><tr><td><p>B</p></td></tr></tbody></table>C</p>"),
+    ("<!DOCTYPE html><p>A<table></table>C", "<p>A</p><table></table>C"),
+    ("<font><p>hello<b>cruel</font>world</p>", "<font></font><p><font>hello<b>cruel</b></font><b>world</b></p>"),
+    ("<tr><td>loose</td></tr></table></p>", "loose<p></p>"),
+    ("<table><tr><td><b>x</td><td>y</table>z", "<table><tbody><tr><td><b>x</b></td><td>y</td></tr></tbody></table>z"),
+])
+def test_tree_of_overlapping_elements(html, tree):
+    assert outline(H.parse(html)) == tree
+
+
+@pytest.mark.parametrize("html, title", [
+    ('<li data-pid="1"><table><p><a>B</a></p></table></li>', "B"),
+    ('<li data-pid="1"><b><p><a>A</a></b> rest</p></li>', "A"),
+    ('<li data-pid="1"><p><a></a><a>A</a><a> </a><a>B\xa0 C</a></p></li>', "A  B\xa0 C"),
+])
+def test_listing_in_broken_markup(html, title):
+    assert [r[2] for r in H.listings(html)] == [title]
+
+
 def test_links_collapse_white_space():
     assert H.links('<a href="/a?x=1&amp;y=2">  two\n words </a><a name="n">no</a><a href="">\xa0</a>') == [
-        (0, "/a?x=1&y=2", "two words"), (1, "", "")]
+        (0, "/a?x=1&y=2", "two words"), (1, "", "\xa0")]
 
 
 def test_latest_listing_law(spark, medium_dir):
