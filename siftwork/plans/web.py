@@ -16,6 +16,7 @@ from ..operators import text as text_ops
 from ..operators import web as ops
 from ..session import run_folder
 from ..sinks.text import write_lines
+from ..sources import crawl
 from ..sources.pages import fetch_pages
 from ..tables import read_table
 
@@ -144,6 +145,16 @@ def fetch_listing_pages(spark: SparkSession, data_dir: str, timeout_s: float = 1
     return spark.read.parquet(stored)
 
 
+def site_crawl(spark: SparkSession, data_dir: str, max_tries: int = 3) -> DataFrame:
+    """Every URL reached from the pages of the first day by following links, the stored pages standing in for the web."""
+    folder = run_folder(spark, "site-crawl")
+    pages = listing_pages(spark, data_dir)
+    crawl.numbered_pages(pages).write.parquet(f"{folder}/web")
+    first = pages.agg(F.min(F.to_date("fetched_at")).alias("day"))
+    start = pages.join(F.broadcast(first), F.to_date("fetched_at") == F.col("day")).select("url")  # a single row
+    return crawl.crawl(start, crawl.recorded_pages(spark.read.parquet(f"{folder}/web")), f"{folder}/crawl", max_tries)
+
+
 # --- reference SQL (DuckDB, tables as views under their names) ----------------------------------
 
 QUOTE_FETCH_URLS_SQL = """
