@@ -9,9 +9,8 @@ before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,46 +172,20 @@ def pattern_word_count(tokens_df: DataFrame, pattern: str = "h(.*)", token_col:
 
 # --- approximate counting -------------------------------------------------------------------
 
-def _misra_gries(capacity: int, word_col: str):
-    """Per task: a Misra-Gries summary of at most ``capacity`` counters.
+def top_word_sketches(words: DataFrame, group: str, word_col: str = "word", tracked: int = 10_000) -> DataFrame:
+    """``(group, sketch)``: a frequent-items sketch of the words of each group.
 
-    Each Arrow batch is counted exactly and merged into the running summary;
-    when the summary outgrows ``capacity`` every counter is reduced by the
-    (capacity+1)-th largest value and non-positive counters are dropped.  Each
-    counter then undercounts its word by at most n / (capacity + 1), n being
-    the words the task has seen, and the summaries of all tasks add up with the
-    same bound over the whole input.
+    Sketches of any groups add up, so stored ones answer for new selections of files without their texts.
+    With ``tracked`` words a count is off by at most 3.5 / ``tracked`` of all words.
     """
+    return words.groupBy(group).agg(F.expr(f"approx_top_k_accumulate(`{word_col}`, {tracked})").alias("sketch"))
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            if batch.empty:
-                continue
-            summary = summary.add(batch[word_col].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if len(summary):
-            yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.values.astype("int64")})
 
-    return summarise
-
-
-def approx_top_words(words: DataFrame, k: int = 100, word_col: str = "word",
-                     relative_error: float = 0.0005) -> DataFrame:
-    """Estimated top ``k`` words with counts, one pass over the data.
-
-    Every estimate undercounts by at most ``relative_error`` times the number
-    of words; only the bounded summaries (at most 1/relative_error rows per
-    task) are shuffled.
-    """
-    capacity = int(1.0 / relative_error)
-    summaries = words.select(F.col(word_col)).mapInPandas(
-        _misra_gries(capacity, word_col), "word string, count bigint"
-    )
-    merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
-    return top_k(merged, k)
+def top_words_of_sketches(sketches: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """``(word, count)``: the estimated top ``k`` words of everything that ``top_word_sketches`` have seen."""
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("t"))
+    return top.select(F.col("t.item").alias("word"), F.col("t.count").alias("count"))
 
 
 def approx_distinct_words(words: DataFrame, group: str, word_col: str = "word", lg_k: int = 14) -> DataFrame:

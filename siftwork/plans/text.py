@@ -110,18 +110,20 @@ def distinctive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return ops.distinctive_words(read_table(spark, data_dir, "documents"), k)
 
 
+def path_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, word)``: the normalised words of every file."""
+    tokens = corpus(spark, data_dir).select("path", F.explode(ops.tokens("text")).alias("token"))
+    return tokens.select("path", ops.normalize_word("token").alias("word")).where(F.col("word") != "")
+
+
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """Estimated top ``k`` normalised words (Misra-Gries summaries, error at most 0.05% of all words)."""
-    words = ops.normalized_words(corpus_tokens(spark, data_dir), token_col="word")
-    return ops.approx_top_words(words.select("word"), k)
+    """Estimated top ``k`` normalised words, from one sketch for each file (error at most 0.035% of all words)."""
+    return ops.top_words_of_sketches(ops.top_word_sketches(path_words(spark, data_dir), "path"), k)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct normalised words per file, and (path NULL) for the whole corpus."""
-    lines = corpus(spark, data_dir)
-    tokens = lines.select("path", F.explode(ops.tokens("text")).alias("token"))
-    words = tokens.select("path", ops.normalize_word("token").alias("word")).where(F.col("word") != "")
-    return ops.approx_distinct_words(words, "path")
+    return ops.approx_distinct_words(path_words(spark, data_dir), "path")
 
 
 # --- jobs that write and read back ------------------------------------------------------------
