@@ -91,20 +91,24 @@ class Grid:
 def similar_vectors(vectors: DataFrame, min_cosine: float = 0.9, recall: float = 0.995, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id): direct links at ``min_cosine`` or more, and the smallest id reachable by them.
 
-    Vectors that are null, zero, or hold a null or non-finite component link with nothing, and so do those
-    whose length is not the most frequent one.  Equal vectors are compared once and counted as often as
-    they occur.  An empty table gives an empty one.
+    Vectors that are null, zero, or hold a null or non-finite component link with nothing.  Vectors are
+    compared with those of their own length, each length through an index of its own.  Equal vectors are
+    compared once and counted as often as they occur.  An empty table gives an empty one.
     """
     v = F.col(embedding)
     sound = F.coalesce(F.forall(v, lambda c: F.coalesce((F.abs(c) < float("inf")) & ~F.isnan(c), F.lit(False))) & F.exists(v, lambda c: c != 0), F.lit(False))
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.when(sound, v).alias("vector"))
-    frequent = rows.where("vector is not null").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if frequent is None:
-        return alone
-    usable = F.coalesce(F.size("vector") == frequent["n"], F.lit(False))
+    lengths = [r["n"] for r in rows.where("vector is not null").select(F.size("vector").alias("n")).distinct().orderBy("n").collect()]
+    result = rows.where("vector is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for length in lengths:
+        result = result.union(_similar_of_length(rows.where(F.size("vector") == length), min_cosine, recall))
+    return result
+
+
+def _similar_of_length(rows: DataFrame, min_cosine: float, recall: float) -> DataFrame:
+    """``similar_vectors`` for rows (vec_id, vector) of usable vectors of one length."""
     distinct = store(
-        rows.where(usable).groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")).withColumn("node", F.monotonically_increasing_id()),
+        rows.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")).withColumn("node", F.monotonically_increasing_id()),
         "vectors")
     sample = distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toPandas()["vector"]
     grid = Grid(unit(sample), distinct.count(), min_cosine, recall)
@@ -152,5 +156,4 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.9, recall: float =
     least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
     result = labelled.join(least, "component").join(counted, "node", "left").select(F.col("vector").alias("v"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
-    return rows.withColumn("vector", F.when(usable, F.col("vector"))).join(result, F.col("vector") == F.col("v"), "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.when(F.col("v").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return rows.join(result, F.col("vector") == F.col("v")).select("vec_id", "n_links", "component_id")

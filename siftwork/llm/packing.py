@@ -9,10 +9,11 @@ rests.  The program sees only the histogram, so it costs the same for any number
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +28,9 @@ GAP = 0.001
 #: Patterns that are priced at most.
 STEPS = 2_000
 #: Distinct words whose ids a Python worker keeps before it starts afresh.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
+#: Punctuation after a word that a tokenizer of words never joins with it.
+CLOSING = ".,;:!?"
 
 
 class WordTokenizer:
@@ -41,6 +44,9 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(self.path)
         self.tokenizer.encode_special_tokens = self.literal_specials
         self.break_id = self.tokenizer.token_to_id("<|endoftext|>")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.ids: dict[str, bytes] = {}
 
     def __getstate__(self):
@@ -51,24 +57,42 @@ class WordTokenizer:
         self._load()
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each word."""
-        new = [w for w in words if w not in self.ids]
-        if len(self.ids) + len(new) > KEPT_WORDS:
+        """Little-endian 32-bit ids of each word.
+
+        Words of plain letters are encoded without case and closing punctuation, so that their forms share one entry.
+        """
+        given = pa.array(words, pa.string())
+        core = pc.utf8_rtrim(given, CLOSING)
+        plain = pc.ascii_is_alpha(core)
+        keys = pc.if_else(plain, pc.ascii_lower(core), given).dictionary_encode()
+        closed = np.flatnonzero(pc.and_(plain, pc.not_equal(pc.binary_length(core), pc.binary_length(given))).to_numpy(zero_copy_only=False))
+        tails = [words[i][n:] for i, n in zip(closed.tolist(), pc.binary_length(core.take(pa.array(closed))).to_pylist())]
+        distinct = keys.dictionary.to_pylist()
+        if len(self.ids) + len(distinct) > KEPT_WORDS:
             self.ids.clear()
-            new = words
-        plain = [w for w in new if "<|" not in w]
-        if plain:
-            # one call for all new words, told apart by an id that ordinary words can't give
-            self.tokenizer.encode_special_tokens = False
-            ids = np.array(self.tokenizer.encode_batch_fast([" <|endoftext|> ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
-            self.tokenizer.encode_special_tokens = self.literal_specials
-            cuts = np.flatnonzero(ids == self.break_id)
-            raw = ids.tobytes()
-            self.ids.update(zip(plain, (raw[4 * a : 4 * b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]))))
+        new = [w for w in [*distinct, *set(tails).difference(distinct)] if w not in self.ids]
+        letters = [w for w in new if w.isascii() and w.isalpha()]
+        self._keep(letters, " ", lambda ids: np.flatnonzero(self.ends[ids]) + 1, 0)
+        # other words may give several word ends, so they are told apart by an id that ordinary words can't give
+        self._keep([w for w in new if "<|" not in w and not (w.isascii() and w.isalpha())], " <|endoftext|> ", lambda ids: np.append(np.flatnonzero(ids == self.break_id), len(ids)), 1)
         for word in new:
             if "<|" in word:
                 self.ids[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return [self.ids[w] for w in words]
+        known = [self.ids[w] for w in distinct]
+        encoded = [known[i] for i in keys.indices.to_numpy().tolist()]
+        for i, tail in zip(closed.tolist(), tails):
+            encoded[i] += self.ids[tail]
+        return encoded
+
+    def _keep(self, words: list[str], between: str, stops: Callable[[np.ndarray], np.ndarray], gap: int) -> None:
+        """Encode ``words`` in one call; ``stops`` finds where each one's ids stop, ``gap`` ids before the next one's."""
+        if not words:
+            return
+        self.tokenizer.encode_special_tokens = False
+        ids = np.array(self.tokenizer.encode_batch_fast([between.join(words)], add_special_tokens=False)[0].ids, "<u4")
+        self.tokenizer.encode_special_tokens = self.literal_specials
+        ends, raw = stops(ids), ids.tobytes()
+        self.ids.update(zip(words, (raw[4 * a : 4 * b] for a, b in zip([0, *(ends[:-1] + gap).tolist()], ends.tolist(), strict=True))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in turn, ids in each text)."""
@@ -100,12 +124,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 20
             for run in slices(batch["text"]):
                 ids, counts = tokenizer.encode(run)
                 ends = np.cumsum(counts)
-                rows = []
-                for doc_id, a, b in zip(batch["doc_id"][at : at + len(run)].to_pylist(), (ends - counts).tolist(), ends.tolist()):
-                    whole = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
-                    rows += [(doc_id, s, min(sequence_tokens, len(whole) - s), len(whole), whole[s : s + sequence_tokens].tobytes()) for s in range(0, len(whole), sequence_tokens)]
+                # every document's ids followed by the end id, in one array whose pieces are cut by their offsets
+                whole = np.insert(ids, ends, np.uint32(end_id)).astype("<u4")
+                counts = counts + 1
+                pieces = -(-counts // sequence_tokens)
+                doc = np.repeat(np.arange(len(run)), pieces)
+                start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * sequence_tokens
+                length = np.minimum(sequence_tokens, counts[doc] - start)
+                offsets = np.concatenate([[0], 4 * np.cumsum(length)]).astype(np.int32)
+                columns = [
+                    batch["doc_id"][at : at + len(run)].take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(counts[doc]),
+                    pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(whole)])]
                 at += len(run)
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 

@@ -134,7 +134,9 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def near_duplicates(fingerprinted: DataFrame, max_bits: int = 2, doc_id: str = "doc_id") -> DataFrame:
-    """(fingerprint, component_id) for a stored table with ``fingerprint``: the smallest ``doc_id`` reachable by links.
+    """(fingerprint, component_id, component) for a stored table with ``fingerprint``: the smallest ``doc_id`` reachable by links.
+
+    ``component`` is the group's own name, which no other group has even where documents share an id.
 
     Equal texts share a fingerprint and are compared once.  Null ids never become a component's id
     unless the whole component has none.  An empty table gives an empty one.
@@ -144,22 +146,22 @@ def near_duplicates(fingerprinted: DataFrame, max_bits: int = 2, doc_id: str = "
     member = distinct.join(classes, distinct["fingerprint"] == classes["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     least = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return member.join(least, "component").select("fingerprint", "component_id")
+    return member.join(least, "component").select("fingerprint", "component_id", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows that repeat an id and a fingerprint count as one.  Of a group whose ids are all null, one row
-    for each fingerprint stays.
+    Rows that repeat an id and a fingerprint count as one, and so do a group's other texts with that id.  Of a
+    group whose ids are all null, one row for each fingerprint stays.  Columns may have any names.
     """
-    marked = store(docs.withColumn("fingerprint", simhash(F.col("text"), shingle_words)), "fingerprinted")
+    marked = store(docs.select(F.struct("*").alias("row"), "doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprinted")
     groups = near_duplicates(marked.select("doc_id", "fingerprint"), max_bits)
     first = marked.select("doc_id", "fingerprint").distinct().join(groups, "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keep = first.groupBy("component_id").agg(F.min("fingerprint").alias("kept")).where("component_id is not null").select(F.col("component_id").alias("id"), "kept")
-    keep = keep.union(first.where("component_id is null").select(F.col("doc_id").alias("id"), F.col("fingerprint").alias("kept")))
+    named = first.where("doc_id is not null").groupBy("component").agg(F.first("doc_id").alias("id"), F.min("fingerprint").alias("kept")).select("id", "kept")
+    keep = named.union(first.where("doc_id is null").select("doc_id", "fingerprint"))
     return (
         marked.join(keep, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("fingerprint") == F.col("kept")), "left_semi")
         .dropDuplicates(["doc_id", "fingerprint"])
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+        .select("row.*")
     )

@@ -255,3 +255,16 @@ def test_empty_tables(spark, docs):
     assert packing.pack(packing.token_pieces(none, TOKENIZER)).isEmpty() and token_files.document_token_counts(none, TOKENIZER).isEmpty()
     assert toxicity.score(none, toxicity.fit([], [])).isEmpty() and version_sketch.with_next_text(none).isEmpty()
     assert embeddings.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
+
+
+def test_near_copies_stay_apart_where_ids_repeat(spark):
+    texts = [sentence(60), sentence(60), sentence(60)]
+    rows = [(1, texts[0], "a"), (1, texts[1], "b"), (2, texts[2], "c"), (3, texts[2], "d")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string"))
+    assert sorted(tuple(r) for r in kept.collect()) == rows[:3]
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    vectors = [[1.0, 0.0], [2.0, 0.0], [1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [3.0, -1.0, 0.0], None, [0.0, 0.0]]
+    found = embeddings.similar_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 2), (4, 0, 4), (5, 0, 5), (6, 0, 6)]
