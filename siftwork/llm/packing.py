@@ -121,7 +121,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 20
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for run in slices(batch["text"]):
+            for run in slices(batch["text"], 1_000_000):
                 ids, counts = tokenizer.encode(run)
                 ends = np.cumsum(counts)
                 # every document's ids followed by the end id, in one array whose pieces are cut by their offsets

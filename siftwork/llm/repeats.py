@@ -236,7 +236,10 @@ def expanded(data: bytes) -> np.ndarray:
 
 
 def find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """(doc, text, start, stop): byte spans of documents (doc, text checksum, body, size) that documents with smaller ids hold too."""
+    """(doc, text, spans): what documents (doc, text checksum, body, size) share with smaller ids, as pairs of byte places.
+
+    A document has one row for each bucket that found something.
+    """
     total = docs.agg(F.sum("size")).first()[0] or 0
     width = -(-(2 * min_bytes - GRAM) // 8) * 8 + 8
     buckets = max(1, math.ceil(total * 2 * width / (min_bytes - GRAM + 2) / BUCKET_BYTES))
@@ -304,11 +307,17 @@ def find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
         part["start"] += begin.astype(np.uint32)
         part["size"] = stop - begin + min_bytes - 1
         spans = np.concatenate([*spans, part])
-        start = spans["start"].astype(np.int64)
-        return pa.table({"doc": spans["doc"], "text": spans["text"].astype(np.int64), "start": start, "stop": start + spans["size"]})
+        # one row for each document, with its spans as pairs of 32-bit numbers
+        spans = spans[np.lexsort((spans["start"], spans["text"], spans["doc"]))]
+        pairs = np.stack([spans["start"], spans["start"] + spans["size"]], 1).astype("<u4")
+        new = np.ones(len(spans), bool)
+        new[1:] = (spans["doc"][1:] != spans["doc"][:-1]) | (spans["text"][1:] != spans["text"][:-1])
+        first = np.flatnonzero(new)
+        found = [pairs[a:b].tobytes() for a, b in zip(first, [*first[1:], len(spans)])]
+        return pa.table({"doc": spans["doc"][first], "text": spans["text"][first].astype(np.int64), "spans": pa.array(found, pa.binary())})
 
     packed = docs.where("doc is not null").select("doc", "text", "body").mapInArrow(segments, "bucket int, segments binary, bytes binary")
-    return packed.groupBy("bucket").applyInArrow(match, "doc long, text long, start long, stop long")
+    return packed.groupBy("bucket").applyInArrow(match, "doc long, text long, spans binary")
 
 
 def _values(texts: pa.Array) -> list[bytes]:
@@ -345,30 +354,32 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     body = F.coalesce("text", F.lit(""))
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc"), F.crc32(body.cast("binary")).alias("text"), body.alias("body"), F.octet_length(body).cast("long").alias("size"))
-    spans = find_repeats(keyed, min_bytes).groupBy("doc", "text").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
-    joined = keyed.drop("size").join(spans.hint("shuffle_hash"), ["doc", "text"], "left").select("doc", "body", "found")
+    @F.arrow_udf("binary")
+    def compressed(texts: pa.Array) -> pa.Array:
+        return pa.array([zstandard.compress(text.as_buffer(), 3) for text in texts], pa.binary())
+
+    spans = find_repeats(keyed, min_bytes).groupBy("doc", "text").agg(F.collect_list("spans").alias("found"))
+    joined = keyed.select("doc", "text", compressed("body").alias("body")).join(spans.hint("shuffle_hash"), ["doc", "text"], "left").select("doc", "body", "found")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for run in slices(batch["body"], PART_BYTES):
-                out = []
-                for text, found in zip(_values(run), batch["found"][at : at + len(run)]):
-                    merged = merge_spans(found.values) if found.is_valid else np.zeros((0, 2), np.int64)
+            for at in range(0, len(batch), 256):
+                part, out = batch.slice(at, 256), []
+                for body, found in zip(part["body"], part["found"]):
+                    text = zstandard.decompress(body.as_buffer())
+                    merged = merge_spans(b"".join(found.as_py() or []))
                     edges = [0, *merged.ravel().tolist(), len(text)]
                     kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])) if len(merged) else text
                     out.append((len(text), len(text) - len(kept), len(merged), kept, [{"start": a, "stop": b} for a, b in merged.tolist()]))
-                columns = [batch["doc"][at : at + len(run)], *(pa.array(c, t) for c, t in zip(zip(*out), kinds))]
-                at += len(run)
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "spans"])
+                yield pa.RecordBatch.from_arrays([part["doc"], *(pa.array(c, t) for c, t in zip(zip(*out), kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "spans"])
 
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))]
     return joined.mapInArrow(strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, spans array<struct<start: long, stop: long>>")
 
 
-def merge_spans(spans: pa.StructArray) -> np.ndarray:
+def merge_spans(pairs: bytes) -> np.ndarray:
     """Spans in order, those that overlap or touch made one."""
-    start, stop = (np.asarray(spans.field(n)) for n in (0, 1))
+    start, stop = np.frombuffer(pairs, "<u4").astype(np.int64).reshape(-1, 2).T
     order = np.argsort(start, kind="stable")
     start, stop = start[order], np.maximum.accumulate(stop[order])
     new = np.concatenate([[True], start[1:] > stop[:-1]])[: len(start)]
