@@ -119,6 +119,35 @@ def distinctive_words(docs: DataFrame, k: int = 10) -> DataFrame:
     return top_k_per_group(scored, "doc_id", k, measure="score").select("doc_id", "word", "rank", "count", "score")
 
 
+def neighbour_pairs(lines: DataFrame, block_lines: int = 10_000) -> DataFrame:
+    """``(first_word, second_word)`` for each two normalised words that follow each other in a file, line ends ignored.
+
+    ``lines`` has path, line_no, line_id and text.  Lines meet their successors in blocks of ``block_lines``, and
+    blocks through one row each, so a file that holds much of the corpus is not sorted in one task.
+    """
+    words = F.filter(F.transform(tokens("text"), normalize_word), lambda w: w != "")
+    own = lines.select("path", F.floor(F.col("line_no") / block_lines).alias("block"), F.struct("line_no", "line_id").alias("place"), words.alias("words")).where(F.size("words") > 0)
+    inside = own.select(F.explode(F.arrays_zip(F.slice("words", F.lit(1), F.size("words") - 1).alias("a"), F.slice("words", 2, 1_000_000_000).alias("b"))).alias("p")).select("p.a", "p.b")
+    ends = own.select("path", "block", "place", F.element_at("words", 1).alias("first"), F.element_at("words", -1).alias("last"))
+    following = lambda rows, *keys, order: rows.select(F.col("last").alias("a"), F.lead("first").over(Window.partitionBy(*keys).orderBy(order)).alias("b"))
+    blocks = ends.groupBy("path", "block").agg(F.min_by("first", "place").alias("first"), F.max_by("last", "place").alias("last"))
+    between = following(ends, "path", "block", order="place").union(following(blocks, "path", order="block")).where("b is not null")
+    return inside.union(between).toDF("first_word", "second_word")
+
+
+def phrase_lift(counts: DataFrame, more_than: int = 5) -> DataFrame:
+    """``(first_word, second_word, count, lift)`` of pairs counted more than ``more_than`` times.
+
+    ``lift`` is how much more often than chance the second word follows the first.
+    """
+    starts = counts.groupBy("first_word").agg(F.sum("count").alias("starts"))
+    stops = counts.groupBy("second_word").agg(F.sum("count").alias("stops"))
+    total = F.broadcast(counts.agg(F.sum("count").alias("total")))  # a single row
+    frequent = counts.where(F.col("count") > more_than).join(starts, "first_word").join(stops, "second_word").join(total)
+    lift = F.col("count") * F.col("total").cast("double") / (F.col("starts") * F.col("stops").cast("double"))
+    return frequent.select("first_word", "second_word", "count", lift.alias("lift"))
+
+
 def lower_tokens(tokens_df: DataFrame, token_col: str = "word") -> DataFrame:
     """``(word)`` lower-cased by full Unicode rules."""
     return tokens_df.select(F.lower(F.col(token_col)).alias("word"))

@@ -181,6 +181,19 @@ def price_bars(ticks: DataFrame, length: str = "1 hour") -> DataFrame:
     )
 
 
+def newest_prices(watched: DataFrame, ticks: DataFrame, quotes: DataFrame) -> DataFrame:
+    """``(symbol, exchange, price, price_at, source)`` of every watched symbol: its newest tick or quote, ticks first at equal times.
+
+    ``quotes`` has symbol, fetched_at, fetch_id and value.  Symbols without a price keep their row.
+    """
+    none = F.lit(None).cast("timestamp")
+    of_tick = F.struct(F.col("trade_time").alias("at"), F.lit("tick").alias("source"), F.col("arrival").alias("arrival"), F.col("partition").cast("long").alias("part"), F.col("offset").alias("id"), "price")
+    of_quote = F.struct(F.col("fetched_at").alias("at"), F.lit("quote").alias("source"), none.alias("arrival"), F.lit(0).cast("long").alias("part"), F.col("fetch_id").alias("id"), F.col("value").alias("price"))
+    # "tick" sorts after "quote", so the greatest row is the wanted one
+    known = ticks.select("symbol", of_tick.alias("p")).union(quotes.select("symbol", of_quote.alias("p"))).groupBy("symbol").agg(F.max("p").alias("p"))
+    return watched.join(known, "symbol", "left").select("symbol", "exchange", "p.price", F.col("p.at").alias("price_at"), "p.source")
+
+
 def price_quantiles(ticks: DataFrame, every: str = "1 hour", accuracy: int = 10_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile price per symbol per window.
 

@@ -115,6 +115,17 @@ def price_by_hood(latest: DataFrame) -> DataFrame:
     return priced.groupBy("hood").agg(F.count("*").alias("listings"), F.avg(value).alias("avg_price"))
 
 
+def underpriced(latest: DataFrame, least_discount: float = 0.3) -> DataFrame:
+    """Current listings that ask at least ``least_discount`` less than the median rent of their neighbourhood.
+
+    Rents are prices written as ``$digits``, zeros left out.
+    """
+    rents = latest.where(F.col("hood").isNotNull() & F.col("price").rlike(r"^\$[0-9]+$")).withColumn("rent", F.regexp_replace("price", r"^\$", "").cast("double")).where("rent > 0")
+    medians = rents.groupBy("hood").agg(F.median("rent").alias("median_rent"))
+    compared = rents.join(medians, "hood").withColumn("discount", 1 - F.col("rent") / F.col("median_rent"))
+    return compared.where(F.round("discount", 6) >= least_discount).select("listing_id", "title", "detail_url", "hood", "rent", "median_rent", "discount")
+
+
 def sightings_per_hood(listings: DataFrame) -> DataFrame:
     """``(hood, day, sightings, listings)``: sightings and distinct listing ids by UTC day of the fetch."""
     return listings.groupBy("hood", F.to_date("fetched_at").alias("day")).agg(

@@ -145,6 +145,13 @@ def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def common_phrases(spark: SparkSession, data_dir: str, more_than: int = 5) -> DataFrame:
+    """Two-word phrases of the corpus, how often they occur and how much more often than chance."""
+    path = f"{run_folder(spark, 'phrases')}/counts"
+    ops.neighbour_pairs(corpus(spark, data_dir)).groupBy("first_word", "second_word").count().write.parquet(path)
+    return ops.phrase_lift(spark.read.parquet(path), more_than)
+
+
 def counts_bzip2(spark: SparkSession, data_dir: str, weight: int = 2) -> DataFrame:
     """Weighted counts written as bzip2-compressed text and read back."""
     folder = run_folder(spark, "counts-bzip2")

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.web import plain_decimal
 from ..operators import ticks as ops
 from ..session import run_folder
 from ..tables import read_table
-from .web import quote_average_price
+from .web import quote_average_price, quote_prices
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,18 @@ def tick_gaps(spark: SparkSession, data_dir: str, minutes: float = 60.0) -> Data
     return ops.tick_gaps(ops.valid_ticks(ops.decode_messages(messages(spark, data_dir))), minutes)
 
 
+def watch_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest known price of every actively watched symbol, and how many minutes it is older than the newest of all."""
+    quotes = quote_prices(spark, data_dir).withColumn("value", plain_decimal("price")).where("value is not null")
+    known = ops.valid_ticks(ops.decode_messages(messages(spark, data_dir)))
+    path = f"{run_folder(spark, 'watch-list')}/prices"
+    ops.newest_prices(read_table(spark, data_dir, "watch_list").where("active"), known, quotes).write.parquet(path)
+    prices = spark.read.parquet(path)
+    newest = prices.agg(F.max("price_at").alias("newest"))
+    age = (F.unix_micros("newest") - F.unix_micros("price_at")) / F.lit(60e6)
+    return prices.join(F.broadcast(newest)).select("symbol", "exchange", "price", "price_at", "source", age.alias("age_minutes"))  # a single row
+
+
 def price_bars(spark: SparkSession, data_dir: str, length: str = "1 hour") -> DataFrame:
     """Open, high, low and close price per symbol and hour, for charts and back-tests."""
     return ops.price_bars(ops.valid_ticks(ops.decode_messages(messages(spark, data_dir))), length)

@@ -63,6 +63,11 @@ def listing_price_by_hood(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.price_by_hood(latest_listings(spark, data_dir))
 
 
+def underpriced_listings(spark: SparkSession, data_dir: str, least_discount: float = 0.3) -> DataFrame:
+    """Current rental listings far below the median rent of their neighbourhood."""
+    return ops.underpriced(latest_listings(spark, data_dir), least_discount)
+
+
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings of a listing at a different price than its previous sighting."""
     return ops.price_changes(_all_listings(spark, data_dir))
