@@ -76,10 +76,20 @@ def test_compaction_of_all_ticks(spark, small_dir):
 
 def test_corrected_averages_read_only_touched_days(spark, tmp_path):
     location = tick_table(spark, tmp_path, "ticks_c.averages")
-    days = spark.read.schema(S.STORED_TICK_SCHEMA).parquet(location).where(F.col("trade_date").isin([datetime.date(2026, 3, 2)]))
-    assert len(days.inputFiles()) > 0
-    plan = days._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(trade_date" in plan or "PartitionFilters: [(trade_date" in plan
+
+    def averages():
+        S.start_corrected_averages(spark, location, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+        sent = S.parse_averages(spark.read.parquet(f"{tmp_path}/out"), keep=("offset",))
+        return {r[:2]: r[2] for r in rows_of(sent.groupBy("symbol", "window_start").agg(F.max_by("average", "offset")))}
+
+    assert averages() == {("A", DAY): 2.0, ("B", DAY): 3.0, ("A", DAY + datetime.timedelta(days=1)): 4.0}
+    # the second day is made unreadable, so a batch that looked at it would fail
+    for name in files(location, "2026-03-03"):
+        with open(f"{location}/trade_date=2026-03-03/{name}", "wb") as out:
+            out.write(b"unreadable")
+    late = [("A", DAY + datetime.timedelta(seconds=1), 4.0, DAY + datetime.timedelta(days=2), 0, 9)]
+    S.add_ticks(spark.createDataFrame(late, TICKS), "ticks_c.averages")
+    assert averages()["A", DAY] == 3.0
 
 
 def test_publishing_resumes_after_a_lost_connection(spark, tmp_path):
