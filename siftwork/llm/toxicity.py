@@ -2,8 +2,9 @@
 
 Documents are labelled as a whole, so the words are labelled first: words and word beginnings that occur
 in many toxic documents and hardly in clean ones mark the toxic words of toxic documents.  They are counted
-over all training documents, so a language needs no share of the sample to have its toxic words found.  The
-field is trained on the labelled words of a sample, where all marked words share the same features and weights.  Forward-backward gives each word's marginal probability; a document's
+over many more documents than the field is trained on, so a language needs no large share of the corpus to
+have its toxic words found.  The field is trained on the labelled words of a smaller sample, where all marked
+words share the same features and weights.  Forward-backward gives each word's marginal probability; a document's
 score comes from the sum of its words' odds, calibrated on the training documents, and words with a
 marginal of one half or more are its offending spans.
 """
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from .work import store
 from .words import numbered_words, slices
 
-#: Bounds of the training sample: documents of each label, and characters of one document.
+#: Labelled documents, on average, in which marking words are counted when there are more.
+COUNTED_DOCUMENTS = 100_000
+#: Bounds of the field's training sample: documents of each label, and characters of one document.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 800, 50_000
 #: Words used to train the field, lengths of the word beginnings used as features, and training passes.
 TRAINING_WORDS, BEGINNINGS, PASSES = 150_000, (3, 4, 5, 6), 60
@@ -226,7 +229,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def marking_features(docs: DataFrame, labelled: DataFrame) -> set[str]:
-    """The features that mark toxic words, counted over every document of ``labelled`` (doc_id, label).
+    """The features that mark toxic words, counted over the documents of ``labelled`` (doc_id, label), which are few enough to broadcast.
 
     Near copies count once, as in ``fit``: they share the least hash of their three-word runs.
     """
@@ -239,10 +242,9 @@ def marking_features(docs: DataFrame, labelled: DataFrame) -> set[str]:
     def of_word(core: Column) -> Column:
         return F.array(core, *(F.when(F.length(core) >= n, F.concat(F.substring(core, 1, n), F.lit("*"))) for n in BEGINNINGS))
 
-    # each text becomes its distinct words before it meets its label, so less than the texts is shuffled
     split = F.array(F.split("text", r"[ \t\n\r\x0b\x0c]+"))
-    short = docs.where("text is not null").select("doc_id", F.explode(F.transform(split, parts)).alias("parts")).select("doc_id", "parts.*")
-    single = short.join(labelled, "doc_id").groupBy("label", "copy").agg(F.min("cores").alias("cores"))
+    chosen = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(labelled), "doc_id")
+    single = chosen.select("label", F.explode(F.transform(split, parts)).alias("parts")).select("label", "parts.*").groupBy("label", "copy").agg(F.min("cores").alias("cores"))
     # the empty feature, which every document gets, counts the documents
     held = F.array_distinct(F.concat(F.array(F.lit("")), F.flatten(F.transform(F.split("cores", " "), of_word))))
     counts = single.select("label", F.explode(held).alias("feature")).where("feature is not null").groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
@@ -255,21 +257,24 @@ def marking_features(docs: DataFrame, labelled: DataFrame) -> set[str]:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Tagger:
-    """Find the marks of toxic words in all rows that are not held out, and fit the field on a sample of them.
+    """Find the marks of toxic words in rows that are not held out, and fit the field on fewer of them.
 
-    The sample has at most ``SAMPLE_DOCUMENTS`` of each label, chosen by a hash of the id.
-
-    Labels that are null, and ids labelled both ways, are not used.
+    Beyond ``COUNTED_DOCUMENTS`` labelled rows, a share of them chosen by a hash of the id is used, about
+    as many in all; the field sees at most ``SAMPLE_DOCUMENTS`` of each label.  So training costs no more
+    on a larger corpus.  Labels that are null, and ids labelled both ways, are not used.
     """
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.min("toxic").alias("label"), F.max("toxic").alias("other")).where("label = other")
+    share = COUNTED_DOCUMENTS / max(usable.count(), COUNTED_DOCUMENTS)
+    draw = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1 << 40))
+    counted = store(usable.where(draw < int(share * (1 << 40))).select("doc_id", "label"), "toxicity-labels")
     chosen = None
     for label in (0, 1):
-        part = usable.where(F.col("label") == label).select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+        part = counted.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
         chosen = part if chosen is None else chosen.union(part)
     # at most 2 * SAMPLE_DOCUMENTS narrow rows, so this side is always small enough to broadcast
     texts = docs.where(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = texts.dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    return fit([r["text"] for r in rows], [r["label"] for r in rows], marking_features(docs, usable.select("doc_id", "label")))
+    return fit([r["text"] for r in rows], [r["label"] for r in rows], marking_features(docs, counted))
 
 
 def score(docs: DataFrame, tagger: Tagger) -> DataFrame:
