@@ -67,19 +67,16 @@ def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The edit replaces the last third of the characters by the beginning of the next document.
     """
-    docs = version_sketch.with_next_text(read_table(spark, data_dir, "documents"))
+    docs = version_sketch.with_next_text(read_table(spark, data_dir, "documents")).withColumn("n_chars", F.length("text"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - third), F.substring("next_text", F.lit(1), third))
-    versions = store(
-        docs.withColumn("n_chars", F.length("text")).withColumn("edited", edited).select(
-            "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-            version_sketch.passage_digests(F.col("text")).alias("own"), version_sketch.passage_digests(F.col("edited")).alias("changed"),
-            version_sketch.passage_digests(F.col("next_text")).alias("next")),
-        "versions")
+    # generating the digests keeps the optimizer from splitting the texts again for each use
+    digests = F.struct(*(version_sketch.passage_digests(t).alias(n) for n, t in (("own", F.col("text")), ("changed", F.col("edited")), ("next", F.col("next_text")))))
+    versions = docs.withColumn("edited", edited).select(
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), F.explode(F.array(digests)).alias("of"),
+    ).select("doc_id", "n_chars", "edited_sha256", "of.*")
     named = versions.withColumns({"fingerprint": version_sketch.fingerprint("own"), "edited_fingerprint": version_sketch.fingerprint("changed")})
-    compared = version_sketch.likeness(named, "own", "changed", "near_edited", expected=0.4)
-    compared = version_sketch.likeness(compared.drop("changed"), "own", "next", "near_next")
-    return compared.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    return version_sketch.likeness(named, {"near_edited": ("own", "changed", 0.4), "near_next": ("own", "next", 1.0)})
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,29 +90,41 @@ def fingerprint(digests: str) -> Column:
     return F.array_join(F.transform(F.element_at(table(digests), 1), lambda c: F.concat(F.lower(F.hex(c["key"])), F.lit("."), c["n"].cast("string"))), " ")
 
 
-def likeness(pairs: DataFrame, left: str, right: str, name: str, expected: float = 1.0) -> DataFrame:
-    """``pairs`` with ``name``: the share of passages two versions have in common, from 0 to 1.
+def likeness(pairs: DataFrame, compared: dict[str, tuple[str, str, float]]) -> DataFrame:
+    """``pairs`` without its digests but with each name of ``compared``: the share of passages two versions have in common.
 
-    ``left`` and ``right`` are columns of passage digests, ``expected`` the share of them that may differ,
-    which sizes the first tables.  The digests of tables that can't be peeled are tried again in tables
-    with twice the room, until none is left.  Two versions without passages are alike (1).
+    A name maps to the two columns of passage digests and to the share of them that may differ, which
+    sizes the first tables.  The digests of tables that can't be peeled are tried again in tables with
+    twice the room, until none is left.  Two versions without passages are alike (1).  All names are
+    compared in one pass, and only digests that must be tried again are written.
+
+    The tables are sized for each comparison; ``fingerprint`` prints one table of fixed size of the same digests.
     """
-    sizes = F.size(left) + F.size(right)
-    columns = [F.col(f"`{c}`") for c in pairs.columns if c != name]
-    open_ = pairs.withColumns({"l_": F.col(left), "r_": F.col(right), "only_": F.lit(0)})
-    done, attempt = None, 0
+    digests = {c for left, right, _ in compared.values() for c in (left, right)}
+    row = F.struct(F.lit(0).alias("row"), *(F.col(f"`{c}`") for c in pairs.columns if c not in digests and c not in compared))
+    sides = [F.struct(F.size(a).alias("left"), F.size(b).alias("right"), F.lit(0).alias("only"), F.col(a).alias("l"), F.col(b).alias("r")).alias(f"{name}_") for name, (a, b, _) in compared.items()]
+    open_, done, attempt = pairs.select(row.alias("row_"), *sides), None, 0
     while True:
-        load = LOAD / (expected if attempt == 0 else 2.0**attempt)
-        made = open_.withColumn("tables_", F.greatest(F.lit(1), F.ceil((F.size("l_") + F.size("r_")) / load)).cast("int"))
-        made = made.withColumns({"left_": table("l_", "tables_", attempt), "right_": table("r_", "tables_", attempt)})
-        # generating the difference keeps the optimizer from repeating it for each of its fields
-        peeled = made.select(*columns, "l_", "r_", "only_", "tables_", F.explode(F.array(difference("left_", "right_", attempt))).alias("d_"))
-        kept = {c: F.expr(f"filter({c}, k -> array_contains(d_.stuck, {table_of(_PLACE.format(attempt=attempt), 'tables_')}))") for c in ("l_", "r_")}
-        tried = store(peeled.select(*columns, *[F.when(F.size("d_.stuck") > 0, e).alias(c) for c, e in kept.items()], (F.col("only_") + F.col("d_.l")).alias("only_")), "sketch-likeness")
-        shared = F.size(left) - F.col("only_")
-        good = tried.where("l_ is null").select(*columns, F.when(sizes == 0, 1.0).otherwise(shared / (sizes - shared)).alias(name))
+        for name, (_, _, expected) in compared.items():
+            side, l, r = F.col(f"{name}_"), f"{name}_.l", f"{name}_.r"
+            load = LOAD / (expected if attempt == 0 else 2.0**attempt)
+            made = open_.withColumn("tables_", F.greatest(F.lit(1), F.ceil((F.size(l) + F.size(r)) / load)).cast("int"))
+            made = made.withColumns({"left_": table(l, "tables_", attempt), "right_": table(r, "tables_", attempt)})
+            # generating the difference keeps the optimizer from repeating it for each of its fields
+            peeled = made.select(*open_.columns, "tables_", F.explode(F.array(F.when(F.col(l).isNotNull(), difference("left_", "right_", attempt)))).alias("d_"))
+            again = [F.when(F.size("d_.stuck") > 0, F.expr(f"filter({c}, k -> array_contains(d_.stuck, {table_of(_PLACE.format(attempt=attempt), 'tables_')}))")).alias(c[-1]) for c in (l, r)]
+            only = side["only"] + F.coalesce("d_.l", F.lit(0))
+            open_ = peeled.withColumn(f"{name}_", F.struct(side["left"].alias("left"), side["right"].alias("right"), only.alias("only"), *again)).drop("tables_", "d_")
+        tried = store(open_, "sketch-likeness")
+        unsettled = F.coalesce(*(F.col(f"{name}_.l") for name in compared)).isNotNull()
+        shares = []
+        for name in compared:
+            side = F.col(f"{name}_")
+            total, shared = side["left"] + side["right"], side["left"] - side["only"]
+            shares.append(F.when(total == 0, 1.0).otherwise(shared / (total - shared)).alias(name))
+        good = tried.where(~unsettled).select("row_.*", *shares).drop("row")
         done = good if done is None else done.union(good)
-        open_ = tried.where("l_ is not null")
+        open_ = tried.where(unsettled)
         if open_.isEmpty():
             return done
         attempt += 1

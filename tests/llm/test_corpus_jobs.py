@@ -213,13 +213,14 @@ def test_marginals_equal_enumeration():
 def test_version_likeness_equals_the_sets(docs):
     small = docs.where("doc_id <> 2003")
     pairs = version_sketch.with_next_text(small).select("doc_id", "text", "next_text", version_sketch.passage_digests(F.col("text")).alias("a"), version_sketch.passage_digests(F.col("next_text")).alias("b"))
-    rows = version_sketch.likeness(pairs, "a", "b", "near").collect()
+    pairs = pairs.withColumns({"left": F.col("a"), "right": F.col("b")})
+    rows = version_sketch.likeness(pairs, {"near": ("left", "right", 1.0), "back": ("right", "left", 0.1)}).collect()
     ordered = sorted(((r["doc_id"], r["text"] or "") for r in small.collect()), key=lambda r: -r[0])
     follows = {i: ordered[(k + 1) % len(ordered)][1] for k, (i, _) in enumerate(ordered)}
     assert len(rows) == len(ordered)
     for r in rows:
         a, b = set(r["a"]), set(r["b"])
-        assert r["near"] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
+        assert r["near"] == r["back"] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
         assert r["doc_id"] == 5 or r["next_text"] == follows[r["doc_id"]]
 
 
