@@ -3,8 +3,8 @@
 A multinomial logistic regression over hashed runs of one to three words tells licence families from each
 other and from ordinary text.  It is trained on the templates below, on parts of them, and on a sample of
 ordinary paragraphs of the corpus.  A paragraph is a notice if the classifier is surer of that than for
-nearly all ordinary paragraphs that were kept from training, and if it holds enough of a template or the
-wording by which any licence is granted.  Its family is the likeliest of those whose template it holds, or
+nearly all ordinary paragraphs that were kept from training, and if it holds enough of a template, the short
+name of a licence it is put under, or the wording by which any licence is granted.  Its family is the likeliest of those whose template or name it holds, or
 ``unknown`` if it holds none.  Wording is cheaper to look for, so only paragraphs that have it are classified.
 
 A notice may be wrapped, so every run of neighbouring lines that it can fill is judged as a paragraph.  Of
@@ -82,6 +82,17 @@ OTHERS = [
     "This is free and unencumbered software released into the public domain",
     "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
 ]
+#: Short names of licences as people write them, and the wordings that they stand in; the classifier learns from all of them.
+SHORT_NAMES = {
+    "apache": ["Apache 2.0", "the Apache"],
+    "mit": ["MIT", "the MIT"],
+    "bsd": ["BSD 2-Clause", "the BSD 3-Clause"],
+    "gpl": ["GPL v3", "the GPLv3", "GPL-2.0", "LGPLv2"],
+    "mpl": ["MPL 2.0", "the MPL-2.0"],
+}
+WORDINGS = ["Licensed under {}", "Released under {}", "Published under {} licence", "Distributed under {} license", "This project is {} licensed", "License: {}"]
+#: Patterns of the short names, in lower-case words with single spaces.
+NAMES = {"apache": "apache", "mit": "mit", "bsd": "bsd", "gpl": "[al]?gpl(?:v?[0-9])?", "mpl": "mpl"}
 #: Wording that grants some licence, in lower-case words with single spaces.
 GRANT = (
     r"\b(?:licen[sc]ed (?:to \w+ )?under (?:the |terms |of |an? |this )*+(?!licen[sc]e\b)[\p{L}\p{N}]"
@@ -120,6 +131,8 @@ def train(lines: DataFrame) -> tuple[PipelineModel, float]:
     spark = lines.sparkSession
     notices = []
     for label, templates in enumerate([*TEMPLATES.values(), OTHERS], 1):
+        family = FAMILIES[label]
+        notices += [(float(label), wording.format(name), 20.0) for name in SHORT_NAMES.get(family, []) for wording in WORDINGS]
         for template in templates:
             parts = template.split(" ")
             notices += [(float(label), " ".join(parts[i:j]), 20.0) for i, j in {(0, len(parts)), (0, max(4, len(parts) * 3 // 4)), (len(parts) // 4, len(parts))}]
@@ -153,12 +166,19 @@ def similarity(family: str, text_runs: Column) -> Column:
     return F.greatest(*shares)
 
 
+def grants_by_name(family: str) -> str:
+    """A pattern of wordings that put something under a licence of the family by its short name."""
+    name = NAMES[family]
+    verbs = "licen[sc]ed|released|distributed|redistributed|published|available|provided|covered|governed"
+    return rf"\b(?:(?:{verbs}) (?:under|by) (?:the |terms |of |an? )*+{name}\b|licen[sc]e {name}\b|{name}(?: v?[0-9]+| clause)* licen[sc]ed?\b)"
+
+
 def signs() -> str:
     """A pattern that every text matches which holds enough of a template or grants a licence.
 
     Of each template it has as many words, longest first, as leave too few word runs without one of them.
     """
-    words = {"license", "licence", "licensed", "licenced", "domain", "hereby", "cc"}
+    words = {"license", "licence", "licensed", "licenced", "domain", "hereby", "cc", "apache", "bsd", "mpl", "[al]?gpl(?:v?[0-9])?"}
     for own in (word_runs(t) for templates in TEMPLATES.values() for t in templates):
         for word in sorted({w for run in own for w in run.split()}, key=lambda w: (-len(w), w)):
             if sum(words.isdisjoint(run.split()) for run in own) < TEMPLATE_SHARE * len(own):
@@ -168,12 +188,20 @@ def signs() -> str:
 
 
 def worded(paragraphs: DataFrame) -> DataFrame:
-    """The rows whose ``text`` is worded as a notice, with ``shares``, its similarity to each family."""
+    """The rows whose ``text`` is worded as a notice, with ``shares``, its similarity to each family.
+
+    A grant by a family's short name counts as holding just enough of a template.
+    """
     # generating a value keeps the optimizer from repeating its computation for each use
     words = paragraphs.where(F.lower("text").rlike(signs())).select("*", F.explode(F.array(F.expr(f"filter({WORDS}, w -> w != '')"))).alias("words_"))
-    found = words.select("*", F.explode(F.array(F.expr(runs("words_")))).alias("runs_"))
-    found = found.select("*", F.explode(F.array(F.array(*(similarity(f, F.col("runs_")) for f in TEMPLATES)))).alias("shares"))
-    return found.where((F.array_max("shares") >= TEMPLATE_SHARE) | F.array_join("words_", " ").rlike(GRANT)).drop("words_", "runs_")
+    found = words.select("*", F.explode(F.array(F.expr(runs("words_")))).alias("runs_"), F.array_join("words_", " ").alias("joined_"))
+
+    def share(family: str) -> Column:
+        held = similarity(family, F.col("runs_"))
+        return F.greatest(held, F.when(F.col("joined_").rlike(grants_by_name(family)), TEMPLATE_SHARE)) if family in NAMES else held
+
+    found = found.select("*", F.explode(F.array(F.array(*map(share, TEMPLATES)))).alias("shares"))
+    return found.where((F.array_max("shares") >= TEMPLATE_SHARE) | F.col("joined_").rlike(GRANT)).drop("words_", "runs_", "joined_")
 
 
 def beginnings(docs: DataFrame) -> DataFrame:
