@@ -2,13 +2,16 @@
 
 A surrogate is a function of a secret key and the value, so every mention of a value gets the same
 replacement wherever it stands, and nothing has to be shuffled to agree on it.  Surnames and given names are
-values of their own, so a person named in full and by surname alone stays one person.  Two values may still be
+values of their own, so a person named in full and by surname alone stays one person.  A person is found by
+a title; other mentions of that person's names in the same text are then replaced as well.  Two values may still be
 given one surrogate.  Such collisions are found among the distinct values of the corpus; all but one of
 the values try again, and only those exceptions are joined to the documents that mention them.
 """
 
 from __future__ import annotations
 
+import string
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +19,10 @@ from pyspark.sql import functions as F
 
 from .work import store
 
+#: A capitalised part of a name, with its hyphens and apostrophes but no closing 's, or an initial before another part.
+NAME_WORD = r"\p{Lu}(?:\.(?= \p{Lu})|['’]?\p{L}++(?:-\p{L}++|['’](?!s(?!\p{L}))\p{L}++)*+)"
+#: Small words inside names, which stay as they are.
+PARTICLES = r"(?:(?:van|von|zu|de|der|den|di|da|du|del|la|le) )*"
 #: What counts as private: kind and pattern.  Each pattern can start only at an edge, so long runs are read once.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -26,7 +33,8 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{3}\)|\d{3}(?=[.-]))[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",
     "access": r"(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)|(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}(?!\w)",
     "secret": r"(?<![A-Za-z0-9])(?i:password|passwd|pwd|token|secret|api_?key)\s?[=:]\s?[\"']?[^\s\"']{6,}",
-    "name": r"(?<!\w)(?:Mrs?|Ms|Miss|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\b\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": r"(?<!\w)(?:Mrs?|Ms|Miss|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\b\.? "
+    + rf"{PARTICLES}{NAME_WORD}(?: {PARTICLES}{NAME_WORD}){{0,3}}",
 }
 #: Given names that stand in for others, by script and gender.
 GIVEN = {
@@ -86,14 +94,28 @@ def _is_name(value: Column) -> Column:
 
 
 def name_parts(value: Column) -> Column:
-    """The surname of a name and then the given name, if there is one, each after a word that says which it is."""
+    """The words of a name after its title, each after a word that says what it is.
+
+    That is ``surname`` for the last one, ``f`` or ``m`` for given names, ``initial``, or ``small`` for a word that stays.
+    """
     parts = F.split(value, " ")
     gender = F.when(F.rtrim(F.regexp_replace(F.element_at(parts, 1), r"\.", "")).isin(WOMEN), "f").otherwise("m")
-    surname = F.concat(F.lit("surname "), F.element_at(parts, -1))
-    return F.when(F.size(parts) > 2, F.array(surname, F.concat(gender, F.lit(" "), F.get(parts, F.lit(1))))).otherwise(F.array(surname))
+
+    def kind(part: Column, i: Column) -> Column:
+        return F.when(i == F.size(parts) - 2, "surname").when(part.rlike(r"^\p{Ll}"), "small").when(part.endswith("."), "initial").otherwise(gender)
+
+    return F.transform(F.slice(parts, F.lit(2), F.size(parts) - 1), lambda p, i: F.concat(kind(p, i), F.lit(" "), p))
 
 
-def _name_part(part: Column, attempt: Column, seed: Column) -> Column:
+def _initial(value: Column, key: str) -> Column:
+    """Latin and Cyrillic capitals moved on by a keyed number of letters, so different initials stay different."""
+    for letters in (string.ascii_uppercase, "".join(map(chr, range(ord("А"), ord("Я") + 1)))):
+        by = 1 + zlib.crc32(key.encode()) % (len(letters) - 1)
+        value = F.translate(value, letters, letters[by:] + letters[:by])
+    return value
+
+
+def _name_part(part: Column, attempt: Column, seed: Column, key: str) -> Column:
     """A new surname, or a given name of the same gender and script; later attempts give double names."""
     kind, own = F.substring_index(part, " ", 1), F.substring_index(part, " ", -1)
     script = F.when(own.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
@@ -101,6 +123,7 @@ def _name_part(part: Column, attempt: Column, seed: Column) -> Column:
     for (s, g), names in GIVEN.items():
         choices = F.transform(F.sequence(F.lit(0), attempt), lambda i: F.element_at(F.array(*map(F.lit, names)), (F.pmod(F.xxhash64(seed, i), F.lit(len(names))) + 1).cast("int")))
         made = F.when((script == s) & (kind == g), F.array_join(choices, "-")).otherwise(made)
+    made = F.when(kind == "small", own).when(kind == "initial", _initial(own, key)).otherwise(made)
     return F.concat(kind, F.lit(" "), made)
 
 
@@ -114,11 +137,11 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
     label = F.regexp_extract(value, r"^([A-Za-z_]+\s?[=:]\s?[\"']?)", 1)
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D))?", 0)
     return (
-        F.when(value.rlike("^(?:surname|[fm]) "), _name_part(value, attempt, seed))
+        F.when(value.rlike("^(?:surname|initial|small|[fm]) "), _name_part(value, attempt, seed, key))
         .when(kind == "email", F.concat(_characters(F.concat(local, more), seed), F.lit("@"), _characters(F.regexp_extract(host, r"^(.*)\.", 1), F.sha2(F.concat_ws("\x1f", F.lit(key), host), 256)), F.lit("."), F.substring_index(host, ".", -1)))
         .when(kind == "ip", F.array_join(octets, "."))
         .when(kind == "card", _card(value, seed))
-        .when(kind == "access", F.concat(F.substring(value, 1, 4), _characters(F.substring(value, 5, 1 << 20), seed)))
+        .when(kind == "access", F.concat(F.substring(value, 1, 4), _characters(F.substring(value, F.lit(5), F.length(value)), seed)))
         .when(kind == "secret", F.concat(label, _characters(F.concat(F.substring(value, F.length(label) + 1, F.length(value)), more), seed)))
         .when(kind == "phone", F.concat(country, _characters(F.substring(value, F.length(country) + 1, F.length(value)), seed, digit_from=2)))
         .otherwise(_characters(value, seed))
@@ -163,17 +186,31 @@ def replace_private(docs: DataFrame, key: str, text: str = "text", doc_id: str =
     def settled(value: Column) -> Column:
         return surrogate(value, F.coalesce(F.element_at(F.col("retries_"), value), F.lit(0)), key)
 
+    def last_word(part: Column) -> Column:
+        return F.substring_index(part, " ", -1)
+
     def renamed(name: Column) -> Column:
-        parts = F.reverse(F.transform(name_parts(name), lambda p: F.substring_index(settled(p), " ", -1)))
-        return F.concat_ws(" ", F.substring_index(name, " ", 1), parts)
+        return F.concat_ws(" ", F.substring_index(name, " ", 1), F.transform(name_parts(name), lambda p: last_word(settled(p))))
+
+    def mentions_replaced(part: Column) -> Column:
+        """Text between the values, with the names of people who have a title elsewhere in the document replaced."""
+        word = rf"(?<![\p{{L}}'’-]){NAME_WORD}"
+        new = F.transform(F.regexp_extract_all(part, F.lit(word), F.lit(0)), lambda w: F.coalesce(F.get("people_.new", (F.array_position("people_.old", w) - 1).cast("int")), w))
+        return F.array_join(F.zip_with(F.split(part, word, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
+    named = F.array_distinct(F.flatten(F.transform(F.filter("values_", _is_name), name_parts)))
+    people = F.transform(F.array(F.filter(named, lambda p: p.rlike("^(?:surname|[fm]) "))), lambda own: F.struct(
+        F.transform(own, last_word).alias("old"), F.transform(own, lambda p: last_word(settled(p))).alias("new")))
     values = F.transform(F.col("values_"), lambda v: F.when(_is_name(v), renamed(v)).otherwise(settled(v)))
     between = F.split(F.col(text), _ANY, -1)
+    between = F.when(F.size("people_.old") > 0, F.transform(between, mentions_replaced)).otherwise(between)
     rewritten = F.array_join(F.zip_with(between, values, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return (
         docs.withColumn("values_", found_values(F.col(text)))
         .join(retries.withColumnRenamed("row", "row_"), row == F.col("row_"), "left")
+        # generating the people keeps the optimizer from deriving them again for each word
+        .select("*", F.explode_outer(people).alias("people_"))
         .withColumn("private_kinds", F.coalesce(F.transform("values_", kind_of), F.array().cast("array<string>")))
         .withColumn(text, F.when(F.size("values_") > 0, rewritten).otherwise(F.col(text)))
-        .drop("values_", "row_", "retries_")
+        .drop("values_", "row_", "retries_", "people_")
     )

@@ -166,6 +166,20 @@ def test_a_person_keeps_one_surname(spark):
     assert out[2] == f"Mrs {jane} {brown}" and smith != brown
 
 
+def test_names_of_every_form_are_replaced(spark):
+    # all names are made up for the test
+    texts = [
+        "Mr McDonald met Mrs O'Brien and Mr. J. Smith.", "Mr John Fitzgerald Kennedy spoke to Herr Müller-Lüdenscheidt.",
+        "Mrs Jane Smith came. Jane Smith sat down; Smith's hat stayed. Smithfield is a place.", "Herr Otto von Bremer", "Smith without a title",
+    ]
+    out = [r["text"] for r in surrogates.replace_private(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    for name in ("Donald", "Brien", "J. ", "John", "Fitzgerald", "Kennedy", "Müller", "denscheidt", "Jane", "Otto", "Bremer"):
+        assert not any(name in text for text in out), name
+    assert re.fullmatch(r"Mr \w{8} met Mrs [A-Z]'[A-Z][a-z]{4} and Mr\. [A-Z]\. (\w+)\.", out[0])
+    assert re.fullmatch(r"Mrs (\w+) (\w+) came\. \1 \2 sat down; \2's hat stayed\. Smithfield is a place\.", out[2])
+    assert re.fullmatch(r"Herr [\w-]+ von \w+", out[3]) and out[4] == texts[4]
+
+
 def test_colliding_surrogates_are_settled(spark):
     values = spark.createDataFrame([(f"v{i}",) for i in range(50)], "value string")
     make = lambda v, n: F.concat(F.pmod(F.xxhash64(v, n), F.lit(40)).cast("string"), F.repeat(F.lit("-"), n))
@@ -237,6 +251,17 @@ def test_notices_without_a_licence_or_a_family(spark, docs):
     assert sorted((r["doc_id"], r["family"]) for r in found) == [(0, "all-rights-reserved"), (1, "unknown"), (2, "unknown")]
 
 
+def test_licences_by_short_names(spark, docs):
+    texts = {
+        "Licensed under Apache 2.0": "apache", "Published under the MIT licence": "mit", "Licensed under the GPL v3": "gpl",
+        "Distributed under the BSD 2-Clause licence": "bsd", "This project is MIT licensed.": "mit", "License: GPLv3": "gpl",
+        "Copyright 2020 Foo. Released under GPL-2.0.": "gpl", "The Apache helicopter was licensed to fly.": None, "Er kam mit dem Zug.": None,
+    }
+    extra = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_notices(docs.where("doc_id <> 2003").selectExpr("doc_id + 100 doc_id", "text").union(extra)).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in found) == [(i, f) for i, f in enumerate(texts.values()) if f]
+
+
 def test_wrapped_notices(spark, docs):
     texts = [
         "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.",
