@@ -9,7 +9,7 @@ partial-aggregated before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ticks import (
@@ -181,6 +181,59 @@ def price_bars(ticks: DataFrame, length: str = "1 hour") -> DataFrame:
     )
 
 
+def correlated_symbols(bars: DataFrame, min_hours: int = 24) -> DataFrame:
+    """``(symbol_a, symbol_b, hours, correlation)`` of the log returns of every pair of symbols, from their price bars.
+
+    A symbol without a bar keeps its last close.  ``hours`` are the bars in which both have a return; pairs
+    with fewer than ``min_hours`` are left out.  The correlation is NULL if either's returns are all equal.
+    """
+    closes = bars.where("close > 0").select("symbol", "bar_start", "close")
+    # one row for each bar time and one for each symbol, so their product is as small as the filled bars
+    starts = closes.select("bar_start").distinct()
+    firsts = closes.groupBy("symbol").agg(F.min("bar_start").alias("first"))
+    filled = firsts.join(starts, F.col("bar_start") >= F.col("first")).join(closes, ["symbol", "bar_start"], "left")
+    in_order = Window.partitionBy("symbol").orderBy("bar_start")
+    priced = filled.select("symbol", "bar_start", F.last("close", ignorenulls=True).over(in_order).alias("price"))
+    returns = priced.select("symbol", "bar_start", F.log(F.col("price") / F.lag("price").over(in_order)).alias("r")).where("r is not null")
+    a = returns.select(F.col("symbol").alias("symbol_a"), "bar_start", F.col("r").alias("x"))
+    b = returns.select(F.col("symbol").alias("symbol_b"), "bar_start", F.col("r").alias("y"))
+    pairs = a.join(b, "bar_start").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count("*").alias("hours"), F.covar_pop("x", "y").alias("xy"), F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("moves"))
+    correlation = F.when(F.col("moves"), F.round(F.try_divide("xy", F.col("sx") * F.col("sy")), 6))
+    return pairs.where(F.col("hours") >= min_hours).select("symbol_a", "symbol_b", "hours", correlation.alias("correlation"))
+
+
+def price_spans(minutes: int) -> Column:
+    """The number of the stretch of ``minutes``, counted from the epoch, that ``trade_time`` lies in."""
+    return F.floor(F.unix_micros("trade_time") / F.lit(minutes * 60_000_000))
+
+
+def price_moves(ticks: DataFrame, minutes: int = 60, spans: DataFrame | None = None) -> DataFrame:
+    """Ticks with ``rise`` above the lowest and ``fall`` below the highest price of the last ``minutes``.
+
+    Only ticks with a price above 0 count.  ``spans`` (symbol, span) limits the result to ticks of those spans.
+
+    The minutes before a tick cover the beginning of its own span and the end of the one before.  Each is a
+    running minimum, from the front and from the back, so the work doesn't grow with the ticks per hour squared.
+    """
+    length = minutes * 60_000_000
+    own = ticks.where("price > 0").select("partition", "offset", "symbol", "trade_time", "price", F.unix_micros("trade_time").alias("at"), price_spans(minutes).alias("span"), F.lit(True).alias("own"))
+    # a tick of the span before counts until its time plus the length
+    before = own.withColumns({"at": F.col("at") + length, "span": F.col("span") + 1, "own": F.lit(False)})
+    both = own.union(before)
+    if spans is not None:
+        both = both.join(spans, ["symbol", "span"], "left_semi")
+    group = Window.partitionBy("symbol", "span")
+    so_far = group.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    still = group.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    mine, earlier = F.when(F.col("own"), F.col("price")), F.when(~F.col("own"), F.col("price"))
+    ranged = both.select("*", F.min(mine).over(so_far).alias("low"), F.max(mine).over(so_far).alias("high"), F.min(earlier).over(still).alias("low_before"), F.max(earlier).over(still).alias("high_before"))
+    rise = F.col("price") / F.least("low", "low_before") - 1
+    fall = 1 - F.col("price") / F.greatest("high", "high_before")
+    return ranged.where("own").select("partition", "offset", "symbol", "trade_time", "price", rise.alias("rise"), fall.alias("fall"))
+
+
 def newest_prices(watched: DataFrame, ticks: DataFrame, quotes: DataFrame) -> DataFrame:
     """``(symbol, exchange, price, price_at, source)`` of every watched symbol: its newest tick or quote, ticks first at equal times.
 

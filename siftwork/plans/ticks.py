@@ -99,6 +99,11 @@ def price_bars(spark: SparkSession, data_dir: str, length: str = "1 hour") -> Da
     return ops.price_bars(ops.valid_ticks(ops.decode_messages(messages(spark, data_dir))), length)
 
 
+def correlated_symbols(spark: SparkSession, data_dir: str, min_hours: int = 24) -> DataFrame:
+    """Which symbols' prices move together: the correlation of hourly returns for every pair of symbols."""
+    return ops.correlated_symbols(price_bars(spark, data_dir), min_hours)
+
+
 def quote_tick_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and hour, how much more the quote pages show than the topic's ticks, on average."""
     quoted = quote_average_price(spark, data_dir).select("symbol", F.col("window_start").alias("hour_start"), F.col("average").alias("quote_average"))
@@ -191,6 +196,30 @@ FROM (
 ) GROUP BY ALL
 """
 
+CORRELATED_SYMBOLS_SQL = f"""
+WITH bars AS (SELECT symbol, bar_start, close FROM ({PRICE_BARS_SQL}) WHERE close > 0),
+priced AS (
+  SELECT f.symbol, h.bar_start, last_value(close IGNORE NULLS) OVER (PARTITION BY f.symbol ORDER BY h.bar_start) AS price
+  FROM (SELECT symbol, min(bar_start) AS first FROM bars GROUP BY symbol) f
+  JOIN (SELECT DISTINCT bar_start FROM bars) h ON h.bar_start >= f.first
+  LEFT JOIN bars b ON b.symbol = f.symbol AND b.bar_start = h.bar_start
+),
+returns AS (SELECT symbol, bar_start, ln(price / lag(price) OVER (PARTITION BY symbol ORDER BY bar_start)) AS r FROM priced)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS hours,
+  CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN round(covar_pop(a.r, b.r) / (stddev_pop(a.r) * stddev_pop(b.r)), 6) END AS correlation
+FROM returns a JOIN returns b ON a.bar_start = b.bar_start AND a.symbol < b.symbol
+WHERE a.r IS NOT NULL AND b.r IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 24
+"""
+
+PRICE_ALERTS_SQL = f"""
+SELECT partition, "offset", symbol, trade_time, price, price / low - 1 AS rise, 1 - price / high AS fall
+FROM (
+  SELECT *, min(price) OVER hour AS low, max(price) OVER hour AS high FROM ({TICK_RECORDS_SQL}) WHERE price > 0
+  WINDOW hour AS (PARTITION BY symbol ORDER BY trade_time RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND CURRENT ROW)
+) WHERE round(price / low - 1, 6) > 0.02 OR round(1 - price / high, 6) > 0.02
+"""
+
 DEDUPLICATED_TICKS_SQL = f"""
 SELECT partition, "offset", arrival, symbol, trade_time, price FROM (
   SELECT *, row_number() OVER (PARTITION BY body ORDER BY arrival, partition, "offset") AS rn
