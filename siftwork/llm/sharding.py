@@ -22,11 +22,12 @@ def shuffle_into_shards(docs: DataFrame, path: str | None = None, shards: int =
     """Write ``docs`` to ``path`` in random order, one folder for each ``shard``, and return the written table.
 
     Adds ``shard`` (0 to ``shards`` - 1) and ``slot``, the row's place in its shard from 0 without gaps.
+    Columns of ``docs`` with these names are replaced.
     Rows whose texts are equal are scattered like any others.  Null values and empty texts are ordinary
     rows; an empty table writes an empty one.  Without ``path`` a new folder of the shared work folder is used.
     """
     path = path or f"{run_folder(docs.sparkSession, 'shards')}/rows"
-    columns = [F.col(f"`{c}`") for c in docs.columns]
+    columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]
     bytes_in = docs.agg(F.sum(F.octet_length(text) + 64)).first()[0] or 0
     buckets = max(1, math.ceil(bytes_in / bucket_bytes))
     hashed = docs.select(F.struct(*columns).alias("row"), F.xxhash64(F.lit(seed), *columns).alias("draw")).withColumn("bucket", F.pmod("draw", F.lit(buckets)))

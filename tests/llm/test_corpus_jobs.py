@@ -89,6 +89,13 @@ def test_shards_hold_every_row_once(docs):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1 and len(slots) == 7
 
 
+def test_shards_replace_columns_of_their_names(spark):
+    rows = spark.createDataFrame([(i, "some text", "old", -1) for i in range(9)], "doc_id long, text string, shard string, Slot int")
+    out = sharding.shuffle_into_shards(rows, shards=3)
+    assert sorted(out.columns) == ["doc_id", "shard", "slot", "text"]
+    assert sorted((r["shard"], r["slot"]) for r in out.collect()) == [(s, k) for s in range(3) for k in range(3)]
+
+
 def test_packing_round_trip(docs):
     rows = packing.pack(packing.token_pieces(docs, TOKENIZER, 256), 256).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)
