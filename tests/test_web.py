@@ -6,6 +6,7 @@ import collections
 import datetime
 import urllib.parse
 
+import pyarrow as pa
 import pytest
 
 from siftwork.operators import html as H
@@ -39,6 +40,26 @@ def test_report_lines(pages):
                      "1 title: Studio, price: null, URL: /a/2, hood: null"]
 
 
+def batch_of_pages(n: int) -> pa.RecordBatch:
+    at = datetime.datetime(2026, 3, 2)
+    return pa.RecordBatch.from_pylist([{"page_id": i, "url": f"u{i}", "fetched_at": at, "html": PAGE if i % 2 else "<p>none</p>"} for i in range(n)])
+
+
+@pytest.mark.parametrize("parse, fields, keep", [
+    (H.listings, ops.LISTING_FIELDS, ["page_id", "fetched_at"]),
+], ids=["listings"])
+def test_items_leave_before_the_whole_batch_is_parsed(parse, fields, keep):
+    parsed = []
+    n = 5 * ops.PAGES_AT_ONCE + 3
+    batch = batch_of_pages(n)
+    found = ops.page_items(batch.select([*keep, "html"]), lambda html: parsed.append(html) or parse(html), fields)
+    first = next(found)
+    assert len(parsed) == ops.PAGES_AT_ONCE
+    rows = [tuple(r.values()) for part in [first, *found] for r in part.to_pylist()]
+    assert len(parsed) == n
+    assert rows == [(*(page[k] for k in keep), *item) for page in batch.to_pylist() for item in parse(page["html"])]
+
+
 def test_latest_and_changes(pages):
     found = ops.extract_listings(pages)
     latest = {r[0]: r for r in rows_of(ops.latest_listings(found))}
