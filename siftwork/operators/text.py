@@ -9,6 +9,7 @@ before the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -22,6 +23,11 @@ from ..functions.text import (
     tokens,
 )
 
+#: A word is common in a language if at least one in so many of its documents has it.
+COMMON_SHARE = 1000
+#: Parts into which the texts of one input split are dealt, since a text's counted words take many times its room.
+PARTS_PER_SPLIT = 16
+
 
 def token_bag(lines: DataFrame, text_col: str = "text") -> DataFrame:
     """One row ``(word)`` per raw token occurrence of ``text_col``."""
@@ -105,17 +111,26 @@ def word_index(lines: DataFrame) -> DataFrame:
 def distinctive_words(docs: DataFrame, k: int = 10) -> DataFrame:
     """``(doc_id, word, rank, count, score)``: each document's ``k`` words of highest tf-idf within its language.
 
-    A NULL language is one of its own.  The join with the document frequencies is an
-    ordinary equi-join, whose hot words adaptive execution splits.
+    A NULL language is one of its own.  Texts are dealt out by document once, which is less to move
+    than their words, and counted there.  Of the words common in a language only a document's best
+    ``k`` can be among its results, so only these and the rare words meet the document frequencies.
     """
-    words = docs.select("doc_id", "lang", F.explode(tokens("text")).alias("token"))
+    texts = docs.select("doc_id", "lang", "text")
+    texts = texts.repartition(PARTS_PER_SPLIT * texts.rdd.getNumPartitions(), "doc_id")
+    words = texts.select("doc_id", "lang", F.explode(tokens("text")).alias("token"))
     counts = words.groupBy("doc_id", "lang", normalize_word("token").alias("word")).count().where(F.col("word") != "")
     total = counts.select("doc_id", F.col("lang").alias("of_lang")).distinct().groupBy("of_lang").agg(F.count("*").alias("total"))
     known = counts.groupBy("lang", "word").agg(F.count("*").alias("documents"))
     known = known.join(total, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
         "of_lang", F.col("word").alias("of_word"), F.log(F.col("total") / F.col("documents")).alias("rarity"))
-    scored = counts.join(known, (F.col("word") == F.col("of_word")) & F.col("lang").eqNullSafe(F.col("of_lang")))
-    scored = scored.select("doc_id", "word", "count", F.round(F.col("count") * F.col("rarity"), 6).alias("score"))
+    same_word = (F.col("word") == F.col("of_word")) & F.col("lang").eqNullSafe(F.col("of_lang"))
+    score = F.round(F.col("count") * F.col("rarity"), 6)
+    # at most COMMON_SHARE times the mean number of a document's words, for each language
+    common = F.broadcast(known.where(F.col("rarity") <= math.log(COMMON_SHARE)))
+    rated = counts.join(common, same_word, "left").select("doc_id", "lang", "word", "count", score.alias("score"))
+    best = Window.partitionBy("doc_id", F.col("score").isNull()).orderBy(F.desc("score"), "word")
+    able = rated.withColumn("place", F.row_number().over(best)).where(F.col("score").isNull() | (F.col("place") <= k))
+    scored = able.select("doc_id", "lang", "word", "count").join(known, same_word).select("doc_id", "word", "count", score.alias("score"))
     return top_k_per_group(scored, "doc_id", k, measure="score").select("doc_id", "word", "rank", "count", "score")
 
 

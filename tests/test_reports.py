@@ -54,6 +54,28 @@ def test_word_index_and_distinctive_words(spark):
         (1, "a", 2, 1, 0.0), (1, "b", 1, 2, pytest.approx(1.386294)), (2, "a", 1, 1, 0.0), (3, "b", 1, 1, 0.0)]
 
 
+def before_exchange(frame, capsys) -> list[str]:
+    """The plan's steps between each table and the first exchange of its rows."""
+    frame.explain()
+    steps, kept = [], []
+    for line in capsys.readouterr().out.splitlines():
+        steps = [] if " Exchange " in line else steps + [line]
+        kept += steps if "Scan" in line else []
+    assert kept
+    return kept
+
+
+def test_texts_move_instead_of_their_words(spark, capsys):
+    docs = spark.createDataFrame([(1, "en", "cat dog")], "doc_id long, lang string, text string")
+    assert not [s for s in before_exchange(text_ops.distinctive_words(docs), capsys) if "Aggregate" in s or "Generate" in s]
+
+
+@pytest.mark.parametrize("share", [1, 5, 100])
+def test_distinctive_words_may_be_common_or_rare(spark, medium_dir, duck_medium, monkeypatch, share):
+    monkeypatch.setattr(text_ops, "COMMON_SHARE", share)
+    assert_same_bag(text.distinctive_words(spark, medium_dir), duck_medium.sql(text.DISTINCTIVE_WORDS_SQL))
+
+
 def test_links_resolve_by_the_rules_for_relative_references(spark):
     cases = {
         "g": "http://a/b/c/g", "./g": "http://a/b/c/g", "g/": "http://a/b/c/g/", "/g": "http://a/g", "//g": "http://g", "?y": "http://a/b/c/d;p?y",
