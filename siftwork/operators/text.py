@@ -100,10 +100,12 @@ def word_index(lines: DataFrame) -> DataFrame:
     """``(word, path, occurrences, line_nos)``: where each normalised word occurs, line numbers ascending.
 
     Occurrences are first added up per line, so a frequent word reaches its final
-    task as one row for each line.
+    task as one row for each line.  Words are dealt out before that: a line seldom repeats
+    one, so counting where the lines are read would only hold a whole file's words in memory.
     """
     words = lines.select("path", "line_no", F.explode(tokens("text")).alias("token"))
-    by_line = words.groupBy(normalize_word("token").alias("word"), "path", "line_no").count().where(F.col("word") != "")
+    words = words.select(normalize_word("token").alias("word"), "path", "line_no").where(F.col("word") != "")
+    by_line = words.repartition("word", "path", "line_no").groupBy("word", "path", "line_no").count()
     return by_line.groupBy("word", "path").agg(
         F.sum("count").alias("occurrences"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
 

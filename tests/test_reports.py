@@ -65,6 +65,11 @@ def before_exchange(frame, capsys) -> list[str]:
     return kept
 
 
+def test_words_are_counted_after_they_are_dealt_out(spark, capsys):
+    lines = spark.createDataFrame([("f", 1, "cat dog")], "path string, line_no long, text string")
+    assert not [s for s in before_exchange(text_ops.word_index(lines), capsys) if "Aggregate" in s]
+
+
 def test_texts_move_instead_of_their_words(spark, capsys):
     docs = spark.createDataFrame([(1, "en", "cat dog")], "doc_id long, lang string, text string")
     assert not [s for s in before_exchange(text_ops.distinctive_words(docs), capsys) if "Aggregate" in s or "Generate" in s]
