@@ -294,7 +294,7 @@ def test_near_copies_stay_apart_where_ids_repeat(spark):
     texts = [sentence(60), sentence(60), sentence(60)]
     rows = [(1, texts[0], "a"), (1, texts[1], "b"), (2, texts[2], "c"), (3, texts[2], "d")]
     kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string"))
-    assert sorted(tuple(r) for r in kept.collect()) == rows[:3]
+    assert sorted(tuple(r) for r in kept.collect()) == sorted(rows[:3])
 
 
 def test_vectors_of_every_length_are_compared(spark):

@@ -47,7 +47,9 @@ def batch_of_pages(n: int) -> pa.RecordBatch:
 
 @pytest.mark.parametrize("parse, fields, keep", [
     (H.listings, ops.LISTING_FIELDS, ["page_id", "fetched_at"]),
-], ids=["listings"])
+    (H.links, ops.LINK_FIELDS, ["page_id"]),
+    (H.links, ops.LINK_FIELDS, ["page_id", "url", "fetched_at"]),
+], ids=["listings", "links", "links with their page"])
 def test_items_leave_before_the_whole_batch_is_parsed(parse, fields, keep):
     parsed = []
     n = 5 * ops.PAGES_AT_ONCE + 3
