@@ -6,7 +6,7 @@ string of ``min_bytes`` bytes belongs to the segment around its *anchor*, the ru
 that sorts first by hash.  Equal strings have equal anchors, so all copies of a string meet in the bucket
 of their anchor, wherever they come from.
 
-Each bucket builds a Burrows-Wheeler transform of its distinct segments.  It is kept as runs of equal
+Each bucket builds Burrows-Wheeler transforms of its distinct segments, a few anchors at a time.  Each is kept as runs of equal
 bytes, and every run end carries a sample: the smallest document id that holds the ``min_bytes`` bytes its
 rows begin with.  All segments are then streamed backwards through the runs at once, and wherever the
 sample is smaller than the segment's own document the string is marked.
@@ -27,8 +27,12 @@ from .words import slices
 
 #: Bytes of an anchor, and bytes of segments that a bucket should hold.
 GRAM, BUCKET_BYTES = 8, 48_000_000
+#: Bytes of segments that are indexed at once; the segments of one anchor stay together.
+INDEX_BYTES = 1_000_000
 #: Bytes of text that are cut into segments at once; longer texts are cut in several overlapping parts.
 PART_BYTES = 4_000_000
+#: Places whose hashes are worked out at once, few enough for a processor's cache.
+HASHED_AT_ONCE = 1 << 16
 #: How hard segments are compressed for their way to the buckets.
 LEVEL = 6
 #: Bytes of the sample that shows which anchors are common, and the share of its documents that makes one common.
@@ -71,11 +75,15 @@ def cut(data: np.ndarray, ends: np.ndarray, min_bytes: int, common: np.ndarray |
     windows = len(data) - min_bytes + 1
     if windows <= 0:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    hashes = gram_hashes(data)
-    # the order is the hash's upper bits, then the place, so that the first of equal anchors counts
-    order = (hashes >> np.uint64(25) << np.uint64(24)) | np.arange(len(hashes), dtype=np.uint64)
-    if common is not None:
-        order |= common[(hashes & np.uint64(COMMON_SLOTS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(63)
+    hashes = np.empty(len(data) - GRAM + 1, np.uint64)
+    order = np.empty_like(hashes)
+    for at in range(0, len(hashes), HASHED_AT_ONCE):
+        some = gram_hashes(data[at : at + HASHED_AT_ONCE + GRAM - 1])
+        # the order is the hash's upper bits, then the place, so that the first of equal anchors counts
+        first = (some >> np.uint64(25) << np.uint64(24)) | np.arange(at, at + len(some), dtype=np.uint64)
+        if common is not None:
+            first |= common[(some & np.uint64(COMMON_SLOTS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(63)
+        hashes[at : at + len(some)], order[at : at + len(some)] = some, first
     span, reach = min_bytes - GRAM + 1, 1
     while reach * 2 <= span:
         order = np.minimum(order[:-reach], order[reach:])
@@ -106,7 +114,10 @@ def distinct_rows(rows: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
     first = np.empty(len(order), np.int64)
     first[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     unlike = np.flatnonzero(first != np.arange(len(first)))
-    unlike = unlike[(rows[unlike] != rows[first[unlike]]).any(1)]
+    differs = np.zeros(len(unlike), bool)
+    for column in np.ascontiguousarray(rows).view("<u8").T:
+        differs |= column[unlike] != column[first[unlike]]
+    unlike = unlike[differs]
     first[unlike] = unlike  # rows that only share a hash stand for themselves
     return first, docs[first] < docs
 
@@ -176,6 +187,26 @@ class RunLengthIndex:
         return found
 
 
+def repeated_strings(rows: np.ndarray, segments: np.ndarray, min_bytes: int) -> np.ndarray:
+    """For each distinct segment and place whether the ``min_bytes`` bytes there also stand in a smaller document's segment.
+
+    Only segments with the same anchor share such bytes, so an index holds a few anchors' segments and its
+    memory does not grow with the bucket.
+    """
+    sizes = segments["size"].astype(np.int64)
+    found = np.zeros((len(rows), max(1, int(sizes.max(initial=0)) - min_bytes + 1)), bool)
+    anchors = _loads(rows.ravel(), "<u8")[np.arange(len(rows)) * rows.shape[1] + segments["anchor"]]
+    order = np.argsort(anchors, kind="stable")
+    new = np.ones(len(order), bool)
+    new[1:] = anchors[order[1:]] != anchors[order[:-1]]
+    before = np.cumsum(sizes[order]) - sizes[order]
+    group = (before[new] // INDEX_BYTES)[np.cumsum(new) - 1]
+    for chosen in np.split(order, np.flatnonzero(np.diff(group)) + 1):
+        part = RunLengthIndex(rows[chosen], sizes[chosen], segments["doc"][chosen], min_bytes).repeated()
+        found[chosen, : part.shape[1]] = part
+    return found
+
+
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key's rank from 1, equal keys sharing one, and the order of the keys."""
     order = np.argsort(keys)
@@ -288,8 +319,12 @@ def find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
 
     def match(table: pa.Table) -> pa.Table:
         block = np.concatenate([expanded(b.as_py()) for b in table["segments"]])
-        rows = np.frombuffer(b"".join(zstandard.decompress(b.as_py()) for b in table["bytes"]), np.uint8).reshape(-1, width)
         settled = block["anchor"] == _SETTLED
+        rows, at = np.empty((np.count_nonzero(~settled), width), np.uint8), 0
+        for packed_rows in table["bytes"]:
+            some = np.frombuffer(zstandard.decompress(packed_rows.as_py()), np.uint8).reshape(-1, width)
+            rows[at : at + len(some)] = some
+            at += len(some)
         spans, block = [block[settled]], block[~settled]
         likely = _shared(rows, block, min_bytes)
         block, rows = block[likely], rows[likely]
@@ -298,9 +333,9 @@ def find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
         # a string whose copies are all settled now shares nothing with the other strings, so few are left to index
         strings = np.unique(first)
         strings = strings[_shared(rows[strings], block[strings], min_bytes)]
-        index = RunLengthIndex(rows[strings], block["size"][strings].astype(np.int64), block["doc"][strings], min_bytes)
         left = np.flatnonzero(~covered & np.isin(first, strings))
-        found, block = index.repeated()[np.searchsorted(strings, first[left])], block[left]
+        found = repeated_strings(rows[strings], block[strings], min_bytes)[np.searchsorted(strings, first[left])]
+        block = block[left]
         edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, begin), stop = np.nonzero(edge == 1), np.nonzero(edge == -1)[1]
         part = block[row]

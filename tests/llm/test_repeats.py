@@ -83,3 +83,33 @@ def test_index_finds_every_string_of_a_smaller_owner():
     for i, t in enumerate(texts):
         for j in range(len(t) - 15):
             assert found[i, j] == any(t[j : j + 16] in u and owners[k] < owners[i] for k, u in enumerate(texts))
+
+
+def test_a_bucket_is_indexed_a_few_anchors_at_a_time(monkeypatch):
+    anchors = [f"anchor{i:02}" for i in range(30)]
+    texts, places = [], []
+    for _ in range(600):
+        size = rng.randint(16, 24)
+        places.append(rng.randint(size - 16, 8))  # so that every 16 bytes hold the anchor
+        around = "".join(rng.choice("ab") for _ in range(size - 8))
+        texts.append((around[: places[-1]] + rng.choice(anchors) + around[places[-1] :]).encode())
+    segments = np.zeros(len(texts), repeats._SEGMENT)
+    segments["size"], segments["anchor"] = [len(t) for t in texts], places
+    segments["doc"] = [rng.randint(0, 99) for _ in texts]
+    rows = np.zeros((len(texts), 32), np.uint8)
+    for i, t in enumerate(texts):
+        rows[i, : len(t)] = np.frombuffer(t, np.uint8) + 1
+    whole = repeats.RunLengthIndex(rows, segments["size"].astype(np.int64), segments["doc"], 16).repeated()
+    assert whole.any()
+    indexed = []
+
+    class Watched(repeats.RunLengthIndex):
+        def __init__(self, strings, sizes, *rest):
+            indexed.append(sizes.sum())
+            super().__init__(strings, sizes, *rest)
+
+    monkeypatch.setattr(repeats, "RunLengthIndex", Watched)
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 2_000)
+    assert (repeats.repeated_strings(rows, segments, 16) == whole).all()
+    assert sum(indexed) == segments["size"].sum() and max(indexed) < 4_000
+    assert repeats.repeated_strings(rows[:0], segments[:0], 16).shape[0] == 0
