@@ -8,8 +8,9 @@ rests.  The program sees only the histogram, so it costs the same for any number
 
 from __future__ import annotations
 
+import string
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,12 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.ids: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start afresh: words, where the ids of each start in ``pool`` and how many they are."""
+        self.words, self.pool = pa.array([], pa.string()), np.zeros(0, np.uint32)
+        self.first, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def __getstate__(self):
         return {"path": self.path, "literal_specials": self.literal_specials}
@@ -56,57 +62,83 @@ class WordTokenizer:
         self.__dict__.update(state)
         self._load()
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each word.
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words in turn, ids in each word).
 
         Words of plain letters are encoded without case and closing punctuation, so that their forms share one entry.
         """
-        given = pa.array(words, pa.string())
-        core = pc.utf8_rtrim(given, CLOSING)
+        core = pc.utf8_rtrim(words, CLOSING)
         plain = pc.ascii_is_alpha(core)
-        keys = pc.if_else(plain, pc.ascii_lower(core), given).dictionary_encode()
-        closed = np.flatnonzero(pc.and_(plain, pc.not_equal(pc.binary_length(core), pc.binary_length(given))).to_numpy(zero_copy_only=False))
-        tails = [words[i][n:] for i, n in zip(closed.tolist(), pc.binary_length(core.take(pa.array(closed))).to_pylist())]
-        distinct = keys.dictionary.to_pylist()
-        if len(self.ids) + len(distinct) > KEPT_WORDS:
-            self.ids.clear()
-        new = [w for w in [*distinct, *set(tails).difference(distinct)] if w not in self.ids]
-        letters = [w for w in new if w.isascii() and w.isalpha()]
-        self._keep(letters, " ", lambda ids: np.flatnonzero(self.ends[ids]) + 1, 0)
-        # other words may give several word ends, so they are told apart by an id that ordinary words can't give
-        self._keep([w for w in new if "<|" not in w and not (w.isascii() and w.isalpha())], " <|endoftext|> ", lambda ids: np.append(np.flatnonzero(ids == self.break_id), len(ids)), 1)
-        for word in new:
-            if "<|" in word:
-                self.ids[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        known = [self.ids[w] for w in distinct]
-        encoded = [known[i] for i in keys.indices.to_numpy().tolist()]
-        for i, tail in zip(closed.tolist(), tails):
-            encoded[i] += self.ids[tail]
-        return encoded
-
-    def _keep(self, words: list[str], between: str, stops: Callable[[np.ndarray], np.ndarray], gap: int) -> None:
-        """Encode ``words`` in one call; ``stops`` finds where each one's ids stop, ``gap`` ids before the next one's."""
-        if not words:
-            return
+        closed = pc.and_(plain, pc.not_equal(pc.binary_length(core), pc.binary_length(words)))
+        tails = pc.ascii_ltrim(words.filter(closed), string.ascii_letters)
+        forms = pa.concat_arrays([pc.if_else(plain, pc.ascii_lower(core), words), tails]).dictionary_encode()
+        entries = self._entries(forms.dictionary)[forms.indices.to_numpy(zero_copy_only=False)]
+        # a word and its closing punctuation are two parts, the second mostly empty
+        first, sizes = np.zeros((2, len(words), 2), np.int64)
+        closed = closed.to_numpy(zero_copy_only=False)
+        for part, rows, of in ((0, slice(None), entries[: len(words)]), (1, closed, entries[len(words) :])):
+            first[rows, part], sizes[rows, part] = self.first[of], self.sizes[of]
+        return _stretches(self.pool, first.ravel(), sizes.ravel()), sizes.sum(1)
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """The entry of each of some distinct words; those not met before are encoded."""
+        if len(self.words) + len(words) > KEPT_WORDS:
+            self._forget()
+        known = pc.index_in(words, value_set=self.words)
+        entries = pc.fill_null(known, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        missing = np.flatnonzero(entries < 0)
+        new = words.take(pa.array(missing))
+        special = pc.match_substring(new, "<|").to_numpy(zero_copy_only=False)
+        letters = pc.ascii_is_alpha(new).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((letters, self._encode_letters), (~letters & ~special, self._encode_others), (special, self._encode_singly)):
+            if chosen.any():
+                some = new.filter(pa.array(chosen))
+                ids, starts, ends = encode(some.to_pylist())
+                if len(ends) != len(some):
+                    raise ValueError("the tokenizer joins words across white space")
+                entries[missing[chosen]] = len(self.words) + np.arange(len(some))
+                self.words = pa.concat_arrays([self.words, some])
+                self.first, self.sizes = np.append(self.first, len(self.pool) + starts), np.append(self.sizes, ends - starts)
+                self.pool = np.append(self.pool, ids)
+        return entries
+
+    # Each of these returns ids and where those of each word start and end.
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids = self._encode_at_once(" ".join(words))
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        return ids, np.append(0, ends[:-1]), ends
+
+    def _encode_others(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """These words may give several word ends, so they are told apart by an id that ordinary words can't give."""
+        ids = self._encode_at_once(" <|endoftext|> ".join(words))
+        ends = np.append(np.flatnonzero(ids == self.break_id), len(ids))
+        return ids, np.append(0, ends[:-1] + 1), ends
+
+    def _encode_singly(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = [np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32) for word in words]
+        ends = np.cumsum([len(ids) for ids in found])
+        return np.concatenate(found), np.append(0, ends[:-1]), ends
+
+    def _encode_at_once(self, text: str) -> np.ndarray:
         self.tokenizer.encode_special_tokens = False
-        ids = np.array(self.tokenizer.encode_batch_fast([between.join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         self.tokenizer.encode_special_tokens = self.literal_specials
-        ends, raw = stops(ids), ids.tobytes()
-        self.ids.update(zip(words, (raw[4 * a : 4 * b] for a, b in zip([0, *(ends[:-1] + gap).tolist()], ends.tolist(), strict=True))))
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in turn, ids in each text)."""
         codes, counts, distinct = numbered_words(texts)
-        encoded = self.encode_words(distinct)
-        sizes = np.array([len(e) // 4 for e in encoded], np.int64)
-        pool = np.frombuffer(b"".join(encoded), "<u4")
-        per_word = sizes[codes] if len(codes) else np.zeros(0, np.int64)
-        ends = np.cumsum(per_word)
-        first = (np.cumsum(sizes) - sizes)[codes] if len(codes) else per_word
-        ids = pool[np.repeat(first - (ends - per_word), per_word) + np.arange(ends[-1] if len(ends) else 0)]
+        pool, sizes = self.encode_words(distinct)
+        per_word = sizes[codes]
+        total = np.append(0, np.cumsum(per_word))
         word_ends = np.cumsum(counts)
-        total = np.concatenate([[0], ends])
-        return ids, total[word_ends] - total[word_ends - counts]
+        return _stretches(pool, (np.cumsum(sizes) - sizes)[codes], per_word), total[word_ends] - total[word_ends - counts]
+
+
+def _stretches(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of ``values`` one after the other, given where each starts and how long it is."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(first - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 2048, end_id: int = 1) -> DataFrame:
@@ -121,7 +153,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 20
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for run in slices(batch["text"], 1_000_000):
+            for run in slices(batch["text"], 2_000_000):
                 ids, counts = tokenizer.encode(run)
                 ends = np.cumsum(counts)
                 # every document's ids followed by the end id, in one array whose pieces are cut by their offsets

@@ -96,6 +96,7 @@ class Tagger:
     def tag(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(log-odds of every word, words in each text) for a run of texts without nulls."""
         codes, counts, distinct = numbered_words(texts)
+        distinct = distinct.to_pylist()
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         own = np.array([self.word(w) for w in distinct], dtype=float).reshape(-1, 2)

@@ -21,7 +21,7 @@ def slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[pa.Array]:
         at = to
 
 
-def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(number of each word in turn, words in each text, distinct words); words end at ASCII white space."""
     split = pc.ascii_split_whitespace(texts)
     flat = pc.list_flatten(split)
@@ -33,4 +33,4 @@ def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
         counts = before[ends] - before[ends - counts]
         flat = flat.filter(pa.array(filled))
     coded = flat.dictionary_encode()
-    return coded.indices.to_numpy(zero_copy_only=False), counts, coded.dictionary.to_pylist()
+    return coded.indices.to_numpy(zero_copy_only=False), counts, coded.dictionary

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -116,6 +117,19 @@ def test_packing_round_trip(docs):
         assert ids == tokenizer.encode(r["text"] or "", add_special_tokens=False).ids + [1]
 
 
+def test_forms_of_a_word_share_an_entry_and_forgotten_words_return(monkeypatch):
+    texts = pa.array(["Table table, TABLE. table?! a1, <|endoftext|> x<|y ,", "", " chair\tTable;", "naïve naïve. don't ... é"])
+    words = packing.WordTokenizer(TOKENIZER)
+    whole = [Tokenizer.from_file(TOKENIZER).encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+    for kept in (packing.KEPT_WORDS, 5):
+        monkeypatch.setattr(packing, "KEPT_WORDS", kept)
+        for _ in range(2):
+            ids, counts = words.encode(texts)
+            assert ids.tolist() == sum(whole, []) and counts.tolist() == [len(w) for w in whole]
+            held = words.words.to_pylist()
+            assert len(held) == len(set(held)) and [w for w in held if w.lower().startswith("table")] == ["table"]
+
+
 def test_cut_patterns_hold_the_histogram():
     # no length exceeds half a bin, so hardly any room need be lost
     histogram = {n: 100 * (1 + (n * 37) % 50) for n in range(1, 65)}
