@@ -8,6 +8,8 @@ rests.  The program sees only the histogram, so it costs the same for any number
 
 from __future__ import annotations
 
+import functools
+import os
 import string
 from collections import Counter
 from collections.abc import Iterator
@@ -39,9 +41,6 @@ class WordTokenizer:
 
     def __init__(self, path: str, literal_specials: bool = False):
         self.path, self.literal_specials = path, literal_specials
-        self._load()
-
-    def _load(self) -> None:
         self.tokenizer = Tokenizer.from_file(self.path)
         self.tokenizer.encode_special_tokens = self.literal_specials
         self.break_id = self.tokenizer.token_to_id("<|endoftext|>")
@@ -55,12 +54,8 @@ class WordTokenizer:
         self.words, self.pool = pa.array([], pa.string()), np.zeros(0, np.uint32)
         self.first, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def __getstate__(self):
-        return {"path": self.path, "literal_specials": self.literal_specials}
-
-    def __setstate__(self, state):
-        self.__dict__.update(state)
-        self._load()
+    def __reduce__(self):
+        return _loaded, (self.path, self.literal_specials)
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in turn, ids in each word).
@@ -135,6 +130,16 @@ class WordTokenizer:
         return _stretches(pool, (np.cumsum(sizes) - sizes)[codes], per_word), total[word_ends] - total[word_ends - counts]
 
 
+def _loaded(path: str, literal_specials: bool) -> WordTokenizer:
+    """The tokenizer of this process, which later tasks find loaded and with the words it has met."""
+    return _loaded_version(path, literal_specials, os.stat(path).st_mtime_ns)
+
+
+@functools.lru_cache(maxsize=2)
+def _loaded_version(path: str, literal_specials: bool, changed: int) -> WordTokenizer:
+    return WordTokenizer(path, literal_specials)
+
+
 def _stretches(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Stretches of ``values`` one after the other, given where each starts and how long it is."""
     ends = np.cumsum(sizes)

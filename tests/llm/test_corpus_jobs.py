@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -130,6 +131,12 @@ def test_forms_of_a_word_share_an_entry_and_forgotten_words_return(monkeypatch):
             assert len(held) == len(set(held)) and [w for w in held if w.lower().startswith("table")] == ["table"]
 
 
+def test_tasks_of_a_process_share_a_tokenizer():
+    sent = [pickle.dumps(packing.WordTokenizer(TOKENIZER, special)) for special in (False, False, True)]
+    first, second, other = map(pickle.loads, sent)
+    assert first is second and other is not first and other.literal_specials
+
+
 def test_cut_patterns_hold_the_histogram():
     # no length exceeds half a bin, so hardly any room need be lost
     histogram = {n: 100 * (1 + (n * 37) % 50) for n in range(1, 65)}
