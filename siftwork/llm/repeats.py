@@ -4,7 +4,8 @@ A passage counts as repeated when ``min_bytes`` bytes of it also stand in a docu
 No index of a whole corpus fits one machine, so texts are cut into short overlapping segments first: every
 string of ``min_bytes`` bytes belongs to the segment around its *anchor*, the run of ``GRAM`` bytes in it
 that sorts first by hash.  Equal strings have equal anchors, so all copies of a string meet in the bucket
-of their anchor, wherever they come from.
+of their anchor, wherever they come from.  A text that several documents hold is cut up once, for the
+smallest id: the other documents lose it whole.
 
 Each bucket builds Burrows-Wheeler transforms of its distinct segments, a few anchors at a time.  Each is kept as runs of equal
 bytes, and every run end carries a sample: the smallest document id that holds the ``min_bytes`` bytes its
@@ -23,8 +24,6 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import slices
-
 #: Bytes of an anchor, and bytes of segments that a bucket should hold.
 GRAM, BUCKET_BYTES = 8, 48_000_000
 #: Bytes of segments that are indexed at once; the segments of one anchor stay together.
@@ -266,10 +265,12 @@ def expanded(data: bytes) -> np.ndarray:
     return segments
 
 
-def find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """(doc, text, spans): what documents (doc, text checksum, body, size) share with smaller ids, as pairs of byte places.
+def find_repeats(docs: DataFrame, distinct: DataFrame, min_bytes: int) -> DataFrame:
+    """(doc, text, span): what the ``distinct`` texts (doc, text checksum, compressed body) share with smaller ids.
 
-    A document has one row for each bucket that found something.
+    Every repeated stretch of a segment is a row, so their number follows the repeated bytes and not the number of
+    buckets.  A span is one number made of two 32-bit ones, the places of its first byte and of the byte after it.
+    ``docs`` (doc, text, body, size) are measured to choose the buckets.
     """
     total = docs.agg(F.sum("size")).first()[0] or 0
     width = -(-(2 * min_bytes - GRAM) // 8) * 8 + 8
@@ -280,10 +281,9 @@ def find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for run in slices(batch["body"], PART_BYTES):
-                ids, texts = (np.asarray(batch[c][at : at + len(run)]).astype(np.int64) for c in ("doc", "text"))
-                at += len(run)
-                bodies = _values(run)
+            for bodies in _expanded_runs(batch["body"]):
+                ids, texts = (np.asarray(batch[c][at : at + len(bodies)]).astype(np.int64) for c in ("doc", "text"))
+                at += len(bodies)
                 ends = np.cumsum([len(b) for b in bodies], dtype=np.int64)
                 data = np.frombuffer(b"".join(bodies), np.uint8)
                 for begin in range(0, max(1, len(data) - min_bytes + 1), whole):
@@ -342,17 +342,27 @@ def find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
         part["start"] += begin.astype(np.uint32)
         part["size"] = stop - begin + min_bytes - 1
         spans = np.concatenate([*spans, part])
-        # one row for each document, with its spans as pairs of 32-bit numbers
+        # rows of one document lie together, which compresses well
         spans = spans[np.lexsort((spans["start"], spans["text"], spans["doc"]))]
-        pairs = np.stack([spans["start"], spans["start"] + spans["size"]], 1).astype("<u4")
-        new = np.ones(len(spans), bool)
-        new[1:] = (spans["doc"][1:] != spans["doc"][:-1]) | (spans["text"][1:] != spans["text"][:-1])
-        first = np.flatnonzero(new)
-        found = [pairs[a:b].tobytes() for a, b in zip(first, [*first[1:], len(spans)])]
-        return pa.table({"doc": spans["doc"][first], "text": spans["text"][first].astype(np.int64), "spans": pa.array(found, pa.binary())})
+        places = np.stack([spans["start"], spans["start"] + spans["size"]], 1).astype("<u4")
+        return pa.table({"doc": spans["doc"], "text": spans["text"].astype(np.int64), "span": places.view("<i8").ravel()})
+
+    packed = distinct.mapInArrow(segments, "bucket int, segments binary, bytes binary")
+    return packed.groupBy("bucket").applyInArrow(match, "doc long, text long, span long")
+
 
-    packed = docs.where("doc is not null").select("doc", "text", "body").mapInArrow(segments, "bucket int, segments binary, bytes binary")
-    return packed.groupBy("bucket").applyInArrow(match, "doc long, text long, spans binary")
+def _expanded_runs(bodies: pa.Array) -> Iterator[list[bytes]]:
+    """Compressed texts in runs of at most ``PART_BYTES``; a longer text forms a run of its own."""
+    run, size = [], 0
+    for body in bodies:
+        text = zstandard.decompress(body.as_buffer())
+        if run and size + len(text) > PART_BYTES:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text)
+    if run:
+        yield run
 
 
 def _values(texts: pa.Array) -> list[bytes]:
@@ -393,16 +403,25 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     def compressed(texts: pa.Array) -> pa.Array:
         return pa.array([zstandard.compress(text.as_buffer(), 3) for text in texts], pa.binary())
 
-    spans = find_repeats(keyed, min_bytes).groupBy("doc", "text").agg(F.collect_list("spans").alias("found"))
-    joined = keyed.select("doc", "text", compressed("body").alias("body")).join(spans.hint("shuffle_hash"), ["doc", "text"], "left").select("doc", "body", "found")
+    packed = keyed.select("doc", "text", compressed("body").alias("body"))
+    # the smallest id of each text; a filter on null ids in one of the joins would make Spark deal the texts out twice
+    first = keyed.where("doc is not null").groupBy(F.unhex(F.sha2("body", 256)).alias("digest"), F.col("text").alias("of_text")).agg(F.min("doc").alias("of")).select("of", "of_text")
+    same = F.col("doc").eqNullSafe(F.col("of")) & (F.col("text") == F.col("of_text"))
+    repeated = find_repeats(keyed, packed.join(first.hint("shuffle_hash"), same, "left_semi"), min_bytes)
+    # every first text gets a list, if an empty one; without a list a document only copies another one
+    spans = repeated.union(first.withColumn("span", F.lit(None).cast("long"))).toDF("of", "of_text", "span").groupBy("of", "of_text").agg(F.collect_list("span").alias("found"))
+    joined = packed.join(spans.hint("shuffle_hash"), same, "left").select("doc", "body", "found")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, out = batch.slice(at, 256), []
-                for body, found in zip(part["body"], part["found"]):
+                for doc, body, found in zip(part["doc"], part["body"], part["found"]):
                     text = zstandard.decompress(body.as_buffer())
-                    merged = merge_spans(b"".join(found.as_py() or []))
+                    if found.is_valid:
+                        merged = merge_spans(found.values.to_numpy())
+                    else:
+                        merged = np.array([[0, len(text)]] if doc.is_valid and len(text) >= min_bytes else [], np.int64).reshape(-1, 2)
                     edges = [0, *merged.ravel().tolist(), len(text)]
                     kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])) if len(merged) else text
                     out.append((len(text), len(text) - len(kept), len(merged), kept, [{"start": a, "stop": b} for a, b in merged.tolist()]))
@@ -412,9 +431,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return joined.mapInArrow(strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, spans array<struct<start: long, stop: long>>")
 
 
-def merge_spans(pairs: bytes) -> np.ndarray:
-    """Spans in order, those that overlap or touch made one."""
-    start, stop = np.frombuffer(pairs, "<u4").astype(np.int64).reshape(-1, 2).T
+def merge_spans(spans: np.ndarray) -> np.ndarray:
+    """Spans in order as rows of first and last place, those that overlap or touch made one."""
+    start, stop = spans.astype("<i8").view("<u4").astype(np.int64).reshape(-1, 2).T
     order = np.argsort(start, kind="stable")
     start, stop = start[order], np.maximum.accumulate(stop[order])
     new = np.concatenate([[True], start[1:] > stop[:-1]])[: len(start)]

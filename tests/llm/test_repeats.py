@@ -67,6 +67,19 @@ def test_parts_of_long_texts_and_several_buckets(spark, rows, monkeypatch):
     assert in_order(collected(spark, rows)) == in_order(expected(rows))
 
 
+def test_matches_follow_repeated_bytes_and_not_buckets_or_copies(spark, monkeypatch):
+    find, found = repeats.find_repeats, []
+    monkeypatch.setattr(repeats, "find_repeats", lambda *given: found.append(find(*given)) or found[-1])
+    base = noise(3000)
+    near = [(i, base[: 100 * i] + "X" + base[100 * i :]) for i in range(20)]
+    copies = [(100 + i, near[5][1]) for i in range(30)] + [(200, "short"), (201, "short"), (None, near[5][1])]
+    for rows, bucket_bytes in ((near, 10**9), (near, 10_000), (near + copies, 10_000)):
+        monkeypatch.setattr(repeats, "BUCKET_BYTES", bucket_bytes)
+        assert in_order(collected(spark, rows)) == in_order(expected(rows))
+    one_bucket, many_buckets, with_copies = (frame.count() for frame in found)
+    assert one_bucket == many_buckets == with_copies > len(near)
+
+
 def test_empty_table(spark):
     assert collected(spark, []) == []
 
